@@ -1,4 +1,4 @@
-"""Text to typed value conversions.
+"""Text to typed value conversions, as Spark SQL expression strings.
 
 Each conversion validates the notation with an anchored regular expression
 first and only then casts with ``try_cast``/``try_to_date``, so the result is
@@ -8,10 +8,10 @@ setting, and decimals are parsed exactly (never through a double).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.functions.text import raw_pattern
+
 # Optional sign and digits, optionally a dot followed by zeros only.
 KEY_PATTERN = r"^([+-]?[0-9]+)(\.0*)?\z"
 # Optional sign, digits, optionally a dot and more digits.
@@ -21,42 +21,45 @@ DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "M/d/yyyy"
 
 
-def to_key(text: Column) -> Column:
+def to_key(e: str) -> str:
     """Order key text to a 32-bit integer; '007' and '7.0' give 7."""
-    digits = F.regexp_extract(text, KEY_PATTERN, 1)
-    return F.when(text.rlike(KEY_PATTERN), digits.try_cast(T.IntegerType()))
+    p = raw_pattern(KEY_PATTERN)
+    return f"CASE WHEN {e} RLIKE {p} THEN try_cast(regexp_extract({e}, {p}, 1) AS INT) END"
 
 
-def to_decimal(text: Column, precision: int, scale: int) -> Column:
+def to_decimal(e: str, precision: int, scale: int) -> str:
     """Plain decimal text to decimal(precision, scale), rounded half away from
     zero; NULL when the rounded value does not fit."""
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(T.DecimalType(precision, scale)))
+    return (
+        f"CASE WHEN {e} RLIKE {raw_pattern(DECIMAL_PATTERN)} "
+        f"THEN try_cast({e} AS DECIMAL({precision},{scale})) END"
+    )
 
 
-def to_quantity(text: Column) -> Column:
+def to_quantity(e: str) -> str:
     """Plain decimal text rounded half away from zero to a 32-bit integer."""
-    return F.when(
-        text.rlike(DECIMAL_PATTERN),
-        text.try_cast(T.DecimalType(38, 0)).try_cast(T.IntegerType()),
+    return (
+        f"CASE WHEN {e} RLIKE {raw_pattern(DECIMAL_PATTERN)} "
+        f"THEN try_cast(try_cast({e} AS DECIMAL(38,0)) AS INT) END"
     )
 
 
-def to_date(text: Column) -> Column:
+def to_date(e: str) -> str:
     """M/d/yyyy text to a date; NULL unless it names a real calendar date."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, DATE_FORMAT))
+    return f"CASE WHEN {e} RLIKE {raw_pattern(DATE_PATTERN)} THEN try_to_date({e}, '{DATE_FORMAT}') END"
 
 
-def convert(kind: str, text: Column, dtype: T.DataType) -> Column:
+def convert(kind: str, e: str, dtype: T.DataType) -> str:
     """Dispatch on the contract's field kind."""
     from orderflow import contract as k
 
     if kind == k.KEY:
-        return to_key(text)
+        return to_key(e)
     if kind == k.DATE:
-        return to_date(text)
+        return to_date(e)
     if kind == k.MONEY:
         assert isinstance(dtype, T.DecimalType)
-        return to_decimal(text, dtype.precision, dtype.scale)
+        return to_decimal(e, dtype.precision, dtype.scale)
     if kind == k.QUANTITY:
-        return to_quantity(text)
-    return text
+        return to_quantity(e)
+    return e

@@ -1,7 +1,14 @@
-"""Text cleaning expressions."""
+"""Text cleaning expressions.
+
+Each function returns a Spark SQL expression string over a column reference
+(so a whole projection is sent to the JVM in one call); the ``*_col``
+variants wrap the same expression as a ``Column``.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,31 +18,67 @@ WHITE_SPACE_CLASS = (
     r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_EDGE_WHITE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+EDGE_WHITE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+
+
+def ref(name: str) -> str:
+    """A quoted column reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def raw_pattern(pattern: str) -> str:
+    """A raw SQL string literal for a regular expression."""
+    if "'" in pattern:
+        raise ValueError("patterns may not contain a single quote")
+    return f"r'{pattern}'"
 
 
-def trim_spaces(c: Column) -> Column:
+def trim_spaces(e: str) -> str:
     """Remove leading and trailing U+0020 spaces only; tabs and other white
     space stay.  NULL stays NULL."""
-    return F.trim(c)
+    return f"trim({e})"
 
 
-def blank_to_null(c: Column) -> Column:
+def blank_to_null(e: str) -> str:
     """Trim spaces, then turn the empty string into NULL."""
-    return F.nullif(F.trim(c), F.lit(""))
+    return f"nullif(trim({e}), '')"
 
 
-def strip_white_space(c: Column) -> Column:
+def strip_white_space(e: str) -> str:
     """Remove every kind of surrounding white space (tabs, no-break spaces...)."""
-    return F.regexp_replace(c, _EDGE_WHITE_SPACE, "")
+    return f"regexp_replace({e}, {raw_pattern(EDGE_WHITE_SPACE)}, '')"
 
 
-def is_placeholder(c: Column, placeholders: tuple[str, ...]) -> Column:
+def is_placeholder(e: str, placeholders: tuple[str, ...]) -> str:
     """True for a non-NULL value that is only a placeholder such as 'nan' or
-    'None', compared after stripping white space and lower-casing."""
-    return c.isNotNull() & F.lower(strip_white_space(c)).isin(*placeholders)
+    'None', compared after stripping white space and lower-casing.
 
+    Written as one anchored match, which rejects ordinary values at their
+    first character."""
+    words = "|".join(re.escape(p.lower()) for p in placeholders if p)
+    optional = "?" if "" in placeholders else ""
+    body = f"(?:{words}){optional}" if words else ""
+    pattern = f"(?i)^{WHITE_SPACE_CLASS}*{body}{WHITE_SPACE_CLASS}*\\z"
+    return f"({e} IS NOT NULL AND {e} RLIKE {raw_pattern(pattern)})"
 
-def code_points(c: Column) -> Column:
+
+def code_points(e: str) -> str:
     """Length in Unicode code points."""
-    return F.char_length(c)
+    return f"char_length({e})"
+
+
+def blank_to_null_col(name: str) -> Column:
+    return F.expr(blank_to_null(ref(name)))
+
+
+def trim_spaces_col(name: str) -> Column:
+    return F.expr(trim_spaces(ref(name)))
+
+
+def strip_white_space_col(c: Column) -> Column:
+    return F.regexp_replace(c, EDGE_WHITE_SPACE, "")

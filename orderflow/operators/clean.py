@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderflow.contract import ORDER_CONTRACT, Contract
 from orderflow.functions.text import blank_to_null as blank_expr
-from orderflow.functions.text import strip_white_space, trim_spaces
-
-
-def _passthrough(df: DataFrame, columns: list[str]) -> list[str]:
-    return [c for c in df.columns if c not in columns]
+from orderflow.functions.text import ref, trim_spaces
 
 
 def trim_strings(df: DataFrame, contract: Contract = ORDER_CONTRACT) -> DataFrame:
     """Trim leading and trailing spaces of every contract text column, in one
     projection; other columns pass through unchanged."""
-    cols = [c for c in contract.columns if c in df.columns]
-    return df.select(
-        *[trim_spaces(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns]
-    )
+    cols = set(contract.columns)
+    return df.selectExpr(*[f"{trim_spaces(ref(c))} AS {ref(c)}" if c in cols else ref(c) for c in df.columns])
 
 
 def blank_to_null(df: DataFrame, contract: Contract = ORDER_CONTRACT) -> DataFrame:
     """Trim spaces and turn empty values into NULL for every contract column."""
-    cols = [c for c in contract.columns if c in df.columns]
-    return df.select(
-        *[blank_expr(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns]
-    )
+    cols = set(contract.columns)
+    return df.selectExpr(*[f"{blank_expr(ref(c))} AS {ref(c)}" if c in cols else ref(c) for c in df.columns])
+
+
+_EDGE = re.compile(r"^\s+|\s+$", re.UNICODE)
+
+
+def strip_name(name: str) -> str:
+    """A column name without surrounding white space; case is kept."""
+    return _EDGE.sub("", name)
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
@@ -36,18 +37,10 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 
     Raises ValueError when two names become equal, since a later
     by-name binding would be ambiguous."""
-    import re
-
-    edge = re.compile(r"^\s+|\s+$", re.UNICODE)
-    names = [edge.sub("", c) for c in df.columns]
+    names = [strip_name(c) for c in df.columns]
     seen: dict[str, str] = {}
     for raw, name in zip(df.columns, names):
         if name in seen:
             raise ValueError(f"columns {seen[name]!r} and {raw!r} both strip to {name!r}")
         seen[name] = raw
     return df.toDF(*names)
-
-
-def strip_names_expr(c):
-    """Column expression form of the header strip, for headers held as data."""
-    return strip_white_space(c)

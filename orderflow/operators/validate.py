@@ -1,7 +1,7 @@
 """Type a cleaned feed against the contract and name each row's first failure.
 
-``type_feed`` is the shared basis of every load job: one projection that
-cleans the text, converts every value and computes ``reason``, the first
+``type_feed`` is the shared basis of every load job: two projections that
+clean the text, convert every value and compute ``reason``, the first
 violated rule as ``<code>:<column>``:
 
 * first pass over the required columns in order: ``absent`` (the input lacks
@@ -11,62 +11,59 @@ violated rule as ``<code>:<column>``:
   that does not convert, overflow included) and ``too_long`` (text over the
   length limit, in code points).
 
-A NULL reason means the row is valid.
+A NULL reason means the row is valid.  The projections are built as SQL
+expression strings, so a whole feed type-check is planned in a couple of
+calls to the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from orderflow import contract as k
 from orderflow.contract import ORDER_CONTRACT, REASON, Contract
 from orderflow.functions.convert import convert
-from orderflow.functions.text import blank_to_null, code_points, is_placeholder
+from orderflow.functions.text import blank_to_null, code_points, is_placeholder, ref, sql_text
 
 KEY_TEXT = "key_text"
 MISSING = "_missing"
 
 
-def _clean_name(c: str) -> str:
+def clean_name(c: str) -> str:
     return f"_clean_{c}"
 
 
-def failure_checks(contract: Contract, has_missing: bool) -> list[tuple[str, str, Column]]:
+def failure_checks(contract: Contract, has_missing: bool) -> list[tuple[str, str, str]]:
     """(code, column, failed) in check order, over the ``_clean_*`` and typed
     columns produced by ``type_feed``."""
-    checks: list[tuple[str, str, Column]] = []
+    checks: list[tuple[str, str, str]] = []
     for c in contract.required:
-        clean = F.col(_clean_name(c))
+        clean = ref(clean_name(c))
         if has_missing:
-            checks.append(("absent", c, F.array_contains(F.col(MISSING), c)))
-        checks.append(("null", c, clean.isNull()))
+            checks.append(("absent", c, f"array_contains({ref(MISSING)}, {sql_text(c)})"))
+        checks.append(("null", c, f"{clean} IS NULL"))
         checks.append(("placeholder", c, is_placeholder(clean, contract.placeholders)))
     for f in contract.fields:
-        clean = F.col(_clean_name(f.name))
-        typed = F.col(f.name)
+        clean, typed = ref(clean_name(f.name)), ref(f.name)
         if f.kind == k.DATE:
-            checks.append(("bad_date", f.name, clean.isNotNull() & typed.isNull()))
+            checks.append(("bad_date", f.name, f"{clean} IS NOT NULL AND {typed} IS NULL"))
         elif f.kind in (k.KEY, k.MONEY, k.QUANTITY):
-            checks.append(("bad_number", f.name, clean.isNotNull() & typed.isNull()))
+            checks.append(("bad_number", f.name, f"{clean} IS NOT NULL AND {typed} IS NULL"))
         else:
-            checks.append(("too_long", f.name, code_points(clean) > contract.max_text_length))
+            checks.append(("too_long", f.name, f"{code_points(clean)} > {contract.max_text_length}"))
     return checks
 
 
-def first_failure_expr(contract: Contract, has_missing: bool) -> Column:
+def first_failure_expr(contract: Contract, has_missing: bool) -> str:
     """The first failing check as '<code>:<column>', or NULL."""
-    return F.coalesce(
-        *[F.when(failed, F.lit(f"{code}:{col}")) for code, col, failed in failure_checks(contract, has_missing)]
+    branches = " ".join(
+        f"WHEN {failed} THEN {sql_text(f'{code}:{col}')}" for code, col, failed in failure_checks(contract, has_missing)
     )
+    return f"CASE {branches} END"
 
 
-def type_feed(
-    df: DataFrame,
-    contract: Contract = ORDER_CONTRACT,
-    keep_clean_text: bool = False,
-) -> DataFrame:
-    """Clean, type and validate a text feed in two projections.
+def type_feed(df: DataFrame, contract: Contract = ORDER_CONTRACT, keep_clean_text: bool = False) -> DataFrame:
+    """Clean, type and validate a text feed.
 
     ``df`` holds the contract columns as text plus any other columns (file id,
     line number, arrival order...), which pass through.  A contract column the
@@ -78,34 +75,32 @@ def type_feed(
     the typed contract columns in table order and ``reason``; with
     ``keep_clean_text`` also the cleaned text as ``_clean_<column>``.
     """
-    has_missing = MISSING in df.columns
+    columns = df.columns
+    has_missing = MISSING in columns
     contract_cols = set(contract.columns)
-    passthrough = [c for c in df.columns if c not in contract_cols and c != MISSING]
-    cleaned = df.select(
+    passthrough = [ref(c) for c in columns if c not in contract_cols and c != MISSING]
+    cleaned = df.selectExpr(
         *passthrough,
-        *([F.col(MISSING)] if has_missing else []),
+        *([ref(MISSING)] if has_missing else []),
         *[
-            (blank_to_null(F.col(f.name)) if f.name in df.columns else F.lit(None).cast("string")).alias(
-                _clean_name(f.name)
-            )
+            f"{blank_to_null(ref(f.name)) if f.name in columns else 'CAST(NULL AS STRING)'} AS {ref(clean_name(f.name))}"
             for f in contract.fields
         ],
     )
-    typed = cleaned.select(
+    typed = cleaned.selectExpr(
         "*",
         *[
-            convert(f.kind, F.col(_clean_name(f.name)), f.dtype).cast(f.dtype).alias(f.name)
+            f"CAST({convert(f.kind, ref(clean_name(f.name)), f.dtype)} AS {f.dtype.simpleString()}) AS {ref(f.name)}"
             for f in contract.fields
         ],
     )
-    out = typed.select(
+    return typed.selectExpr(
         *passthrough,
-        F.col(_clean_name(contract.key)).alias(KEY_TEXT),
-        *contract.columns,
-        first_failure_expr(contract, has_missing).alias(REASON),
-        *([F.col(_clean_name(c)) for c in contract.columns] if keep_clean_text else []),
+        f"{ref(clean_name(contract.key))} AS {KEY_TEXT}",
+        *[ref(c) for c in contract.columns],
+        f"{first_failure_expr(contract, has_missing)} AS {REASON}",
+        *([ref(clean_name(c)) for c in contract.columns] if keep_clean_text else []),
     )
-    return out
 
 
 def assert_dates_parse(df: DataFrame, contract: Contract = ORDER_CONTRACT) -> DataFrame:
@@ -117,12 +112,9 @@ def assert_dates_parse(df: DataFrame, contract: Contract = ORDER_CONTRACT) -> Da
     for f in contract.fields:
         if f.kind != k.DATE:
             continue
-        clean, typed = F.col(_clean_name(f.name)), F.col(f.name)
-        bad = clean.isNotNull() & typed.isNull()
+        clean, typed = ref(clean_name(f.name)), ref(f.name)
         df = df.where(
-            F.when(
-                bad,
-                F.raise_error(F.concat(F.lit(f"malformed {f.name}: '"), clean, F.lit("'"))),
-            ).otherwise(F.lit(True))
+            f"CASE WHEN {clean} IS NOT NULL AND {typed} IS NULL "
+            f"THEN raise_error(concat({sql_text('malformed ' + f.name + ': ')}, {clean})) ELSE true END"
         )
     return df

@@ -48,6 +48,19 @@ def read_feed_path(spark: SparkSession, path: str, contract: Contract = ORDER_CO
             F.xxhash64(F.col("_metadata.file_path")).alias(SOURCE_FILE),
             F.col("_metadata.row_index").alias(SOURCE_ROW),
         )
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    Typing a feed costs far more CPU than reading it, so a feed stored as a
+    few large row groups would otherwise be typed by a few tasks.  Inputs
+    already split into enough partitions are returned untouched, so a large
+    feed pays no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 
