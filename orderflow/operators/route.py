@@ -37,7 +37,7 @@ RECEIVED_AT = "received_at"
 FIRST = "_first"
 STORED = "_stored"
 # Files missing from the file table sort after every known arrival.
-_LATEST = F.lit("9999-12-31 23:59:59").cast("timestamp")
+LATEST_ARRIVAL = "9999-12-31 23:59:59"
 
 
 def with_arrival(feed: DataFrame, files: DataFrame) -> DataFrame:
@@ -45,15 +45,23 @@ def with_arrival(feed: DataFrame, files: DataFrame) -> DataFrame:
     ``_arrival`` = (received_at, file_id, line_no, physical position).
 
     The file table has one row per delivered file; the optimizer broadcasts
-    it when its statistics show it is small and shuffles otherwise."""
+    it when its statistics show it is small and shuffles otherwise.
+
+    The physical position tells apart two deliveries of the same line.  Feeds
+    read with ``read_feed(with_identity=True)`` carry it from the Parquet
+    scan; for other inputs a row id is assigned here, which is stable only
+    when ``feed`` recomputes to the same partitions (a scan or a local
+    relation), so stage such inputs first when their lines can repeat."""
     files = files.select(FILE_ID, RECEIVED_AT)
+    if SOURCE_ROW not in feed.columns:
+        feed = feed.withColumn(SOURCE_ROW, F.monotonically_increasing_id())
     df = feed.join(files, FILE_ID, "left")
     src_file = F.col(SOURCE_FILE) if SOURCE_FILE in feed.columns else F.lit(0).cast("long")
-    src_row = F.col(SOURCE_ROW) if SOURCE_ROW in feed.columns else F.lit(0).cast("long")
+    src_row = F.col(SOURCE_ROW)
     return df.withColumn(
         ARRIVAL,
         F.struct(
-            F.coalesce(F.col(RECEIVED_AT), _LATEST).alias("at"),
+            F.coalesce(F.col(RECEIVED_AT), F.lit(LATEST_ARRIVAL).cast("timestamp")).alias("at"),
             F.col(FILE_ID).alias("file"),
             F.col(LINE_NO).alias("line"),
             src_file.alias("src"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orderflow.contract import FILE_ID, LINE_NO, ORDER_CONTRACT, Contract
 from orderflow.functions.text import EDGE_WHITE_SPACE, raw_pattern, sql_text
 from orderflow.operators.joins import broadcast_if_small
+from orderflow.sources.tables import SOURCE_ROW
 
 # A comma outside double quotes: followed by an even number of quotes.
 FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -99,9 +100,12 @@ def contract_rows(lines: DataFrame, contract: Contract = ORDER_CONTRACT) -> Data
         f"filter({contract_array}, c -> NOT array_contains(names, c)) AS _missing",
     )
     joined = with_header(data_lines(lines), header)
+    # A file line is delivered once, so (file_id, line_no) already identifies
+    # the row and its physical position is constant.
     return joined.selectExpr(
         FILE_ID,
         LINE_NO,
         *[f"CASE WHEN `_idx_{c}` > 0 THEN try_element_at(fields, `_idx_{c}`) END AS `{c}`" for c in contract.columns],
         "_missing",
+        f"CAST(0 AS BIGINT) AS {SOURCE_ROW}",
     )
