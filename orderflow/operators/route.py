@@ -75,11 +75,13 @@ def is_valid() -> Column:
 
 
 def first_arrivals(typed: DataFrame, contract: Contract = ORDER_CONTRACT) -> DataFrame:
-    """One row per valid key: the key and the arrival of its first valid row."""
+    """One row per key with a valid row: the key and the arrival of its first
+    valid row.  Invalid rows feed NULL into ``min`` instead of being filtered
+    out, so the typing stays above the scan's repartition."""
     return (
-        typed.where(is_valid())
-        .groupBy(contract.key)
-        .agg(F.min(ARRIVAL).alias(FIRST))
+        typed.groupBy(contract.key)
+        .agg(F.min(F.when(is_valid(), F.col(ARRIVAL))).alias(FIRST))
+        .where(F.col(FIRST).isNotNull())
     )
 
 
@@ -91,20 +93,27 @@ def first_rows(
 ) -> DataFrame:
     """The winning (inserted) row of every valid key, restricted to ``columns``.
 
-    Computed as ``min(struct(arrival, columns...))`` per key, so only partial
-    aggregates cross the shuffle and no join is needed.  Keys present in
-    ``stored_keys`` (a one-column frame of keys) are left out."""
+    Computed as ``min(struct(arrival, columns...))`` over valid rows per key,
+    so only partial aggregates cross the shuffle and no join is needed.  Keys
+    present in ``stored_keys`` (a one-column frame of keys) are left out."""
     key = contract.key
     payload = [c for c in columns if c != key]
+    winner = F.struct(F.col(ARRIVAL), *[F.col(c) for c in payload])
     firsts = (
-        typed.where(is_valid())
-        .groupBy(key)
-        .agg(F.min(F.struct(F.col(ARRIVAL), *[F.col(c) for c in payload])).alias("_w"))
+        typed.groupBy(key)
+        .agg(F.min(F.when(is_valid(), winner)).alias("_w"))
+        .where(F.col("_w").isNotNull())
         .select(key, *[F.col(f"_w.{c}").alias(c) for c in payload])
     )
     if stored_keys is not None:
         firsts = firsts.join(stored_keys.select(F.col(stored_keys.columns[0]).alias(key)), key, "left_anti")
-    return firsts.select(*[c for c in columns] if key in columns else [key, *payload])
+    return firsts.select(*columns) if key in columns else firsts.select(key, *payload)
+
+
+# Invalid rows join on keys below every 32-bit key, spread over this many
+# values, so they never match and never crowd into one partition.
+_ERROR_KEY_SPREAD = 1 << 20
+_ERROR_KEY_BASE = -(1 << 40)
 
 
 def route(
@@ -117,26 +126,29 @@ def route(
     ``typed`` is the output of ``type_feed`` with ``_arrival`` attached.  With
     ``stored_keys`` (a one-column frame of keys already in the target table,
     unique), valid rows of stored keys are duplicates too.  Repeated rows stay
-    repeated; output columns are those of ``typed`` plus ``status``."""
+    repeated; output columns are those of ``typed`` plus ``status``.
+
+    Plan: one aggregation for the first arrivals, then one left join of all
+    rows on ``_join_key``: the key for valid rows, a spread negative value for
+    invalid ones."""
     key = contract.key
-    valid = typed.where(is_valid())
-    firsts = first_arrivals(typed, contract)
+    firsts = first_arrivals(typed, contract).select(F.col(key).cast("long").alias("_join_key"), FIRST)
     if stored_keys is not None:
-        stored = stored_keys.select(F.col(stored_keys.columns[0]).cast(valid.schema[key].dataType).alias(key))
-        firsts = firsts.join(stored.withColumn(STORED, F.lit(True)), key, "left")
+        stored = stored_keys.select(F.col(stored_keys.columns[0]).cast("long").alias("_join_key"))
+        firsts = firsts.join(stored.withColumn(STORED, F.lit(True)), "_join_key", "left")
         new_key = F.col(STORED).isNull()
     else:
         new_key = F.lit(True)
-    labeled = (
-        valid.join(firsts, key, "inner")
-        .withColumn(
-            STATUS,
-            F.when(new_key & (F.col(ARRIVAL) == F.col(FIRST)), F.lit(INSERTED)).otherwise(F.lit(DUPLICATE)),
-        )
-        .drop(FIRST, STORED)
+    spread_key = F.lit(_ERROR_KEY_BASE) - F.pmod(
+        F.xxhash64(F.col(FILE_ID), F.col(LINE_NO), F.col(ARRIVAL)), F.lit(_ERROR_KEY_SPREAD)
+    )
+    keyed = typed.withColumn("_join_key", F.when(is_valid(), F.col(key).cast("long")).otherwise(spread_key))
+    status = (
+        F.when(~is_valid(), F.lit(ERROR))
+        .when(new_key & (F.col(ARRIVAL) == F.col(FIRST)), F.lit(INSERTED))
+        .otherwise(F.lit(DUPLICATE))
     )
-    errors = typed.where(~is_valid()).withColumn(STATUS, F.lit(ERROR))
-    return labeled.select(*typed.columns, STATUS).unionByName(errors.select(*typed.columns, STATUS))
+    return keyed.join(firsts, "_join_key", "left").select(*typed.columns, status.alias(STATUS))
 
 
 def outcome_counts(routed_status: Column) -> list[Column]:

@@ -70,8 +70,15 @@ def profit_quantiles_by_region(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_orders_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Valid rows per region and an estimate of their distinct order keys."""
-    valid = typed_arrivals(spark, base).where(is_valid())
-    return R.approx_distinct_by(valid, "Region", KEY).select("Region", "rows", "distinct_orders")
+    typed = typed_arrivals(spark, base)
+    return (
+        typed.groupBy("Region")
+        .agg(
+            F.count_if(is_valid()).alias("rows"),
+            F.approx_count_distinct(F.when(is_valid(), F.col(KEY)), 0.02).cast("double").alias("distinct_orders"),
+        )
+        .where(F.col("rows") > 0)
+    )
 
 
 # Reference SQL (DuckDB dialect) stating what each report returns.

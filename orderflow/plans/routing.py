@@ -50,10 +50,15 @@ def duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
     """Every later valid row of a key with its copy number (2 = first repeat).
 
     Positions come from ``positions_within_key``, which stays balanced when a
-    single key holds a large share of the feed."""
-    valid = typed_arrivals(spark, base).where(is_valid()).select(FILE_ID, LINE_NO, KEY, ARRIVAL)
-    ranked = positions_within_key(valid, KEY, ARRIVAL, out="copy")
-    return ranked.where(F.col("copy") >= 2).select(FILE_ID, LINE_NO, KEY, "copy")
+    single key holds a large share of the feed.  Invalid rows are ranked under
+    a NULL key of their own and dropped afterwards."""
+    typed = typed_arrivals(spark, base).select(
+        FILE_ID, LINE_NO, F.when(is_valid(), F.col(KEY)).alias("_key"), ARRIVAL
+    )
+    ranked = positions_within_key(typed, "_key", ARRIVAL, out="copy")
+    return ranked.where(F.col("_key").isNotNull() & (F.col("copy") >= 2)).select(
+        FILE_ID, LINE_NO, F.col("_key").alias(KEY), "copy"
+    )
 
 
 def _counts(typed: DataFrame) -> DataFrame:
@@ -123,16 +128,17 @@ def outcomes_by_file(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, base: str) -> DataFrame:
     """Keys delivered validly more than once: copies, files, distinct payloads
-    and the winning row."""
-    valid = typed_arrivals(spark, base).where(is_valid())
+    and the winning row.  Invalid rows feed NULLs into the aggregates."""
+    typed = typed_arrivals(spark, base)
     others = [c for c in C.columns if c != KEY]
+    valid = is_valid()
     return (
-        valid.groupBy(KEY)
+        typed.groupBy(KEY)
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(FILE_ID).alias("files"),
-            F.count_distinct(F.struct(*others)).alias("payloads"),
-            F.min(ARRIVAL).alias("_first"),
+            F.count_if(valid).alias("copies"),
+            F.count_distinct(F.when(valid, F.col(FILE_ID))).alias("files"),
+            F.count_distinct(F.when(valid, F.struct(*others))).alias("payloads"),
+            F.min(F.when(valid, F.col(ARRIVAL))).alias("_first"),
         )
         .where(F.col("copies") >= 2)
         .select(

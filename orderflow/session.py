@@ -12,7 +12,14 @@ from pyspark.sql import SparkSession
 # validation predicate over many aliased conversions, which makes that
 # rewrite grow exponentially and exhausts the driver while planning; the
 # inferred constraints would add nothing here (every filter is explicit).
-PLANNER_SETTINGS = {"spark.sql.constraintPropagation.enabled": "false"}
+#
+# Generated methods of the typing projection exceed the JVM's 8000-byte
+# limit for JIT compilation; at that limit Spark compiles the stage per
+# operator instead of as one huge method, which the JIT then optimises.
+PLANNER_SETTINGS = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def prepare(spark: SparkSession) -> SparkSession:

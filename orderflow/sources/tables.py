@@ -42,25 +42,28 @@ def read_feed_path(spark: SparkSession, path: str, contract: Contract = ORDER_CO
     (file hash and row index), taken from the scan's metadata, which stays the
     same when a task is retried."""
     df = spark.read.schema(feed_schema(contract)).parquet(path)
+    position = F.col("_metadata.row_index")
     if with_identity:
         df = df.select(
             "*",
             F.xxhash64(F.col("_metadata.file_path")).alias(SOURCE_FILE),
-            F.col("_metadata.row_index").alias(SOURCE_ROW),
+            position.alias(SOURCE_ROW),
         )
-    return spread(df)
+    return spread(df, position)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, position) -> DataFrame:
     """Spread a scan that yields fewer partitions than the session has cores.
 
     Typing a feed costs far more CPU than reading it, so a feed stored as a
-    few large row groups would otherwise be typed by a few tasks.  Inputs
-    already split into enough partitions are returned untouched, so a large
-    feed pays no extra shuffle."""
+    few large row groups would otherwise be typed by a few tasks.  Rows are
+    hashed on their position in the file, which is unique, so no key or
+    repeated line can crowd a partition.  Inputs already split into enough
+    partitions are returned untouched, so a large feed pays no extra
+    shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, position)
     return df
 
 
