@@ -130,7 +130,8 @@ def load(
     )
     staging = tables.staging(run_id)
     routed.write.mode("overwrite").partitionBy(STATUS).parquet(staging)
-    staged = spark.read.parquet(staging)
+    # Read with the routed schema: an empty feed writes no partition folder.
+    staged = spark.read.schema(routed.schema).parquet(staging)
     if stop_after == "staging":
         return _counts_of(staged)
 

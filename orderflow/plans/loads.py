@@ -161,7 +161,7 @@ def rerun_load_idempotent(spark: SparkSession, base: str) -> DataFrame:
     run = feed_run_id(spark, base)
     load(spark, typed, tables, run, stop_after="audit")
     load(spark, typed, tables, run)
-    return sinks.read_run(spark, tables.audit, run).select(sinks.RUN_ID, FILE_ID, LINE_NO, "message")
+    return sinks.read_run(spark, tables.audit, run, sinks.AUDIT_SCHEMA).select(sinks.RUN_ID, FILE_ID, LINE_NO, "message")
 
 
 def accepted_sink(spark: SparkSession, base: str) -> DataFrame:
@@ -194,7 +194,7 @@ def audit_sink(spark: SparkSession, base: str, run_id: str | None = None) -> Dat
     sinks.replace_partitions(sinks.audit_rows(staged.where(F.col(STATUS) == ERROR), other), tables.audit)
     sinks.replace_partitions(sinks.audit_rows(staged, run), tables.audit)
     sinks.replace_partitions(sinks.audit_rows(staged, run), tables.audit)
-    return sinks.read_run(spark, tables.audit, run).select(sinks.RUN_ID, FILE_ID, LINE_NO, "message")
+    return sinks.read_run(spark, tables.audit, run, sinks.AUDIT_SCHEMA).select(sinks.RUN_ID, FILE_ID, LINE_NO, "message")
 
 
 def load_raw_csv_files(spark: SparkSession, base: str) -> DataFrame:

@@ -71,9 +71,14 @@ def replace_partitions(df: DataFrame, path: str, column: str = RUN_ID) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
-def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
-    """The rows of one run from a table partitioned by run id."""
-    return spark.read.parquet(path).where(F.col(RUN_ID) == run_id)
+AUDIT_SCHEMA = "run_id string, file_id bigint, line_no bigint, message string"
+
+
+def read_run(spark: SparkSession, path: str, run_id: str, schema: str | None = None) -> DataFrame:
+    """The rows of one run from a table partitioned by run id; with
+    ``schema`` an empty or missing table reads as no rows."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).where(F.col(RUN_ID) == run_id)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int = 10_000) -> None:

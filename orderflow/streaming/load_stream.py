@@ -111,7 +111,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: D
     routed = route(typed, stored_keys=stored).select(FILE_ID, LINE_NO, "key_text", *C.columns, "reason", STATUS)
     staging = tables.staging(batch_id)
     routed.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(routed.schema).parquet(staging)
     tag = F.lit(batch_id).alias(BATCH)
     _replace_batch(sinks.accepted_rows(staged).select("*", tag), tables.accepted)
     _replace_batch(sinks.rejected_rows(staged).select("*", tag), tables.rejected)
@@ -157,7 +157,7 @@ def outcome_totals(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 
 def audit_lines(spark: SparkSession, tables: StreamTables, run_id: str) -> DataFrame:
-    return sinks.read_run(spark, tables.audit, run_id).select(sinks.RUN_ID, FILE_ID, LINE_NO, "message")
+    return sinks.read_run(spark, tables.audit, run_id, sinks.AUDIT_SCHEMA).select(sinks.RUN_ID, FILE_ID, LINE_NO, "message")
 
 
 def profit_by_region(spark: SparkSession, tables: StreamTables) -> DataFrame:
