@@ -98,5 +98,9 @@ SELECT file_id, line_no,
     WHEN length(Region) > 150 THEN 'too_long:Region'
     WHEN length(City) > 150 THEN 'too_long:City'
     WHEN length(Country) > 150 THEN 'too_long:Country'
-  END AS reason
+  END AS reason,
+  OrderID AS c_OrderID, OrderDate AS c_OrderDate, UnitCost AS c_UnitCost, Price AS c_Price,
+  OrderQty AS c_OrderQty, CostOfSales AS c_CostOfSales, Sales AS c_Sales, Profit AS c_Profit,
+  s_OrderID, s_OrderDate, s_UnitCost, s_Price, s_OrderQty, s_CostOfSales, s_Sales, s_Profit,
+  s_ProductName, s_Manufacturer, s_Country
 FROM stripped
