@@ -94,3 +94,24 @@ def test_retention_counts_runs_without_lines(spark):
     )
     kept = {r["run_id"] for r in A.retain_newest(audit, runs, 8).collect()}
     assert len(kept) == 7 and "20200102_000000" not in kept and "20200103_000000" in kept
+
+
+def test_csv_files_load_like_the_feed(spark, tmp_path):
+    """A headed CSV file (made up for the test) with padded names, a quoted
+    comma, a doubled quote and a repeated key loads through the same routing."""
+    from orderflow.operators.route import route, with_arrival
+    from orderflow.operators.validate import type_feed
+    from orderflow.session import prepare
+    from orderflow.sources.csv_files import csv_files_table, read_csv_feed
+
+    header = ",".join(f"  {c}  " for c in C.columns)
+    row = {**VALID, "ProductName": '"Panel 9"" wide, white"'}
+    lines = [header, ",".join(row[c] for c in C.columns), ",".join({**row, "Profit": "5"}[c] for c in C.columns),
+             ",".join({**row, "OrderID": "x"}[c] for c in C.columns)]
+    path = tmp_path / "orders.csv"
+    path.write_text("\n".join(lines) + "\n")
+    prepare(spark)
+    feed = read_csv_feed(spark, str(path))
+    routed = route(type_feed(with_arrival(feed.drop("received_at"), csv_files_table(feed)))).orderBy("line_no").collect()
+    assert [r["status"] for r in routed] == ["inserted", "duplicate", "error"]
+    assert routed[0]["ProductName"] == 'Panel 9" wide, white'
