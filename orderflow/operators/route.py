@@ -31,9 +31,12 @@ from orderflow.contract import (
     STATUS,
     Contract,
 )
+from orderflow.operators.joins import broadcast_if_small
 from orderflow.sources.tables import SOURCE_FILE, SOURCE_ROW
 
 RECEIVED_AT = "received_at"
+# Up to about 32 MB of (file_id, received_at) pairs.
+FILE_TABLE_BROADCAST_ROWS = 2_000_000
 FIRST = "_first"
 STORED = "_stored"
 # Files missing from the file table sort after every known arrival.
@@ -44,15 +47,16 @@ def with_arrival(feed: DataFrame, files: DataFrame) -> DataFrame:
     """Attach ``received_at`` from the file table and the arrival key
     ``_arrival`` = (received_at, file_id, line_no, physical position).
 
-    The file table has one row per delivered file; the optimizer broadcasts
-    it when its statistics show it is small and shuffles otherwise.
+    The file table has one row per delivered file (16 bytes here); it is
+    broadcast when it has at most ``FILE_TABLE_BROADCAST_ROWS`` rows and
+    joined by shuffle beyond that.
 
     The physical position tells apart two deliveries of the same line.  Feeds
     read with ``read_feed(with_identity=True)`` carry it from the Parquet
     scan; for other inputs a row id is assigned here, which is stable only
     when ``feed`` recomputes to the same partitions (a scan or a local
     relation), so stage such inputs first when their lines can repeat."""
-    files = files.select(FILE_ID, RECEIVED_AT)
+    files = broadcast_if_small(files.select(FILE_ID, RECEIVED_AT), FILE_TABLE_BROADCAST_ROWS)
     if SOURCE_ROW not in feed.columns:
         feed = feed.withColumn(SOURCE_ROW, F.monotonically_increasing_id())
     df = feed.join(files, FILE_ID, "left")

@@ -197,3 +197,80 @@ SELECT file_id, line_no,
   CASE WHEN status = 'duplicate' THEN '[DUPLICATE] OrderID ' ELSE '[ERROR] OrderID ' END
     || coalesce(key_text, 'None') AS message
 FROM routed WHERE status <> 'inserted'"""
+
+
+def outcomes_by_sender(spark: SparkSession, base: str) -> DataFrame:
+    """Per sending system (NULL for files without one): files delivered and
+    their rows inserted, duplicated and in error in one load of the feed.
+
+    Built from per-file counts (one row per file), so the sender join is
+    over a table the size of the file list."""
+    per_file = outcomes_by_file(spark, base)
+    senders = read_feed_files(spark, base).select(FILE_ID, "sender")
+    return (
+        per_file.join(senders, FILE_ID, "left")
+        .groupBy("sender")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            *[F.sum(c).cast("long").alias(c) for c in ("rows", "inserted", "duplicates", "errors")],
+        )
+    )
+
+
+FILE_DATE_PATTERN = r"_([0-9]{8})_[0-9]+\.csv$"
+
+
+def late_deliveries(spark: SparkSession, base: str, backdated_days: int = 60) -> DataFrame:
+    """Per delivered file: the date in its name, when it arrived, the delay
+    in days, and how many of its valid rows carry an order date more than
+    ``backdated_days`` before the file date."""
+    typed = typed_arrivals(spark, base)
+    files = read_feed_files(spark, base).select(
+        FILE_ID,
+        "file_name",
+        "received_at",
+        F.try_to_date(F.nullif(F.regexp_extract("file_name", FILE_DATE_PATTERN, 1), F.lit("")), "yyyyMMdd").alias("file_date"),
+    )
+    per_file = typed.groupBy(FILE_ID).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_valid()).alias("valid"),
+    )
+    dated = typed.select(FILE_ID, "OrderDate", REASON).join(files.select(FILE_ID, "file_date"), FILE_ID, "left")
+    backdated = dated.groupBy(FILE_ID).agg(
+        F.count_if(is_valid() & (F.datediff(F.col("file_date"), F.col("OrderDate")) > backdated_days)).alias("backdated")
+    )
+    return (
+        per_file.join(backdated, FILE_ID)
+        .join(files, FILE_ID, "left")
+        .select(
+            FILE_ID,
+            "file_name",
+            "file_date",
+            "received_at",
+            F.datediff(F.to_date("received_at"), F.col("file_date")).alias("delay_days"),
+            F.col("rows").cast("long").alias("rows"),
+            F.col("valid").cast("long").alias("valid"),
+            F.col("backdated").cast("long").alias("backdated"),
+        )
+    )
+
+
+OUTCOMES_BY_SENDER_SQL = """
+SELECT ff.sender, CAST(count(DISTINCT r.file_id) AS BIGINT) AS files,
+  CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE status = 'inserted') AS BIGINT) AS inserted,
+  CAST(count(*) FILTER (WHERE status = 'duplicate') AS BIGINT) AS duplicates,
+  CAST(count(*) FILTER (WHERE status = 'error') AS BIGINT) AS errors
+FROM routed r LEFT JOIN feed_files ff USING (file_id)
+GROUP BY ff.sender"""
+LATE_DELIVERIES_SQL = r"""
+SELECT t.file_id, ff.file_name, f.file_date, ff.received_at,
+  CAST(date_diff('day', f.file_date, CAST(ff.received_at AS DATE)) AS INTEGER) AS delay_days,
+  CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS valid,
+  CAST(count(*) FILTER (WHERE reason IS NULL AND date_diff('day', t.OrderDate, f.file_date) > 60) AS BIGINT) AS backdated
+FROM typed t
+LEFT JOIN feed_files ff USING (file_id)
+LEFT JOIN (SELECT file_id, CAST(try_strptime(nullif(regexp_extract(file_name, '_([0-9]{8})_[0-9]+\.csv$', 1), ''), '%Y%m%d') AS DATE) AS file_date
+           FROM feed_files) f USING (file_id)
+GROUP BY t.file_id, ff.file_name, f.file_date, ff.received_at"""
