@@ -65,16 +65,6 @@ class Contract:
     def typed_schema(self) -> T.StructType:
         return T.StructType([T.StructField(f.name, f.dtype) for f in self.fields])
 
-    def canonical_dimension(self, name: str) -> str:
-        """Match a report dimension ignoring case and surrounding spaces."""
-        wanted = name.strip().lower()
-        for d in self.report_dimensions:
-            if d.lower() == wanted:
-                return d
-        raise ValueError(
-            f"unknown report dimension {name!r}; choose from {', '.join(self.report_dimensions)}"
-        )
-
 
 # The order record, in table order; required columns are the NOT NULL columns
 # of the accepted table.

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.contract import FILE_ID, LINE_NO, ORDER_CONTRACT, STATUS
+from orderflow.operators.joins import broadcast_if_small
 from orderflow.operators.route import outcome_counts, route, with_arrival
 from orderflow.operators.validate import type_feed
 from orderflow.plans.load_jobs import remove_own_folder
@@ -39,6 +40,7 @@ from orderflow.sources.tables import SOURCE_FILE, SOURCE_ROW, feed_schema
 C = ORDER_CONTRACT
 BATCH = "_batch"
 COUNTS = ["rows", "inserted", "duplicates", "errors", "rejected"]
+BATCH_KEYS_BROADCAST_ROWS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,16 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: D
     typed = type_feed(with_arrival(batch, files))
     stored = None
     if _table_exists(spark, tables.accepted):
-        stored = spark.read.parquet(tables.accepted).where(F.col(BATCH) < batch_id).select(C.key)
+        # Only keys this batch carries can conflict: filter the stored keys
+        # with the batch's distinct keys (bounded by the trigger size) before
+        # they meet the batch, so the stored table is scanned, not shuffled.
+        batch_keys = broadcast_if_small(typed.select(C.key).where(F.col(C.key).isNotNull()).distinct(), BATCH_KEYS_BROADCAST_ROWS)
+        stored = (
+            spark.read.parquet(tables.accepted)
+            .where(F.col(BATCH) < batch_id)
+            .select(C.key)
+            .join(batch_keys, C.key, "left_semi")
+        )
     routed = route(typed, stored_keys=stored).select(FILE_ID, LINE_NO, "key_text", *C.columns, "reason", STATUS)
     staging = tables.staging(batch_id)
     routed.write.mode("overwrite").parquet(staging)

@@ -7,7 +7,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderflow.contract import ORDER_CONTRACT as C
 from orderflow.operators import clean

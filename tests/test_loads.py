@@ -8,7 +8,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderflow.contract import ORDER_CONTRACT as C
 from orderflow.operators import audit as A
