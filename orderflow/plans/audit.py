@@ -45,7 +45,7 @@ SELECT run_id, line_no, kind,
   END AS detail
 FROM k"""
 AUDIT_RUN_HISTORY_SQL = r"""
-SELECT r.run_id, r.started_at, r.variant,
+SELECT r.run_id, CAST(r.started_at AS TIMESTAMP) AS started_at, r.variant,
   CAST(count(a.run_id) AS BIGINT) AS lines,
   CAST(count(*) FILTER (WHERE starts_with(a.message, '[DUPLICATE]')) AS BIGINT) AS duplicates,
   CAST(count(*) FILTER (WHERE starts_with(a.message, '[ERROR]')) AS BIGINT) AS errors,

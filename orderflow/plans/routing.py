@@ -174,7 +174,7 @@ REJECT_REASON_COUNTS_SQL = """
 SELECT status, reason, CAST(count(*) AS BIGINT) AS rows
 FROM routed WHERE status <> 'inserted' GROUP BY status, reason"""
 OUTCOMES_BY_FILE_SQL = """
-SELECT r.file_id, ff.file_name, ff.received_at,
+SELECT r.file_id, ff.file_name, CAST(ff.received_at AS TIMESTAMP) AS received_at,
   CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) FILTER (WHERE status = 'inserted') AS BIGINT) AS inserted,
   CAST(count(*) FILTER (WHERE status = 'duplicate') AS BIGINT) AS duplicates,
@@ -264,7 +264,7 @@ SELECT ff.sender, CAST(count(DISTINCT r.file_id) AS BIGINT) AS files,
 FROM routed r LEFT JOIN feed_files ff USING (file_id)
 GROUP BY ff.sender"""
 LATE_DELIVERIES_SQL = r"""
-SELECT t.file_id, ff.file_name, f.file_date, ff.received_at,
+SELECT t.file_id, ff.file_name, f.file_date, CAST(ff.received_at AS TIMESTAMP) AS received_at,
   CAST(date_diff('day', f.file_date, CAST(ff.received_at AS DATE)) AS INTEGER) AS delay_days,
   CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS valid,
