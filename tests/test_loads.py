@@ -114,3 +114,29 @@ def test_csv_files_load_like_the_feed(spark, tmp_path):
     routed = route(type_feed(with_arrival(feed.drop("received_at"), csv_files_table(feed)))).orderBy("line_no").collect()
     assert [r["status"] for r in routed] == ["inserted", "duplicate", "error"]
     assert routed[0]["ProductName"] == 'Panel 9" wide, white'
+
+
+def test_strict_queries_abort_on_malformed_dates(spark, small):
+    from orderflow.plans import feed_checks
+
+    with pytest.raises(Exception, match="malformed OrderDate"):
+        feed_checks.parse_date_strict(spark, small).count()
+    with pytest.raises(MalformedDate):
+        loads.load_orders_strict_report(spark, small)
+
+
+def test_strict_dates_equal_lenient_on_clean_input(spark):
+    from orderflow.plans import feed_checks
+
+    base = make_base(spark, [(1, 2, {}), (1, 3, {"OrderDate": "05/07/2020"}), (2, 2, {"OrderDate": " "})])
+    strict = sorted(tuple(r) for r in feed_checks.parse_date_strict(spark, base).collect())
+    lenient = sorted(tuple(r) for r in feed_checks.parse_date_lenient(spark, base).collect())
+    assert strict == lenient and len(strict) == 3
+
+
+def test_report_dimensions_match_ignoring_case_and_spaces():
+    from orderflow.operators.reports import canonical_dims
+
+    assert canonical_dims(["  region", "CITY ", "Region"], C.report_dimensions) == ["Region", "City"]
+    with pytest.raises(ValueError):
+        canonical_dims("ProductName", C.report_dimensions)
