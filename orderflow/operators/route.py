@@ -136,7 +136,12 @@ def route(
     rows on ``_join_key``: the key for valid rows, a spread negative value for
     invalid ones."""
     key = contract.key
-    firsts = first_arrivals(typed, contract).select(F.col(key).cast("long").alias("_join_key"), FIRST)
+    # Grouped on the join key itself, so the join reuses this partitioning.
+    firsts = (
+        typed.groupBy(F.col(key).cast("long").alias("_join_key"))
+        .agg(F.min(F.when(is_valid(), F.col(ARRIVAL))).alias(FIRST))
+        .where(F.col(FIRST).isNotNull())
+    )
     if stored_keys is not None:
         stored = stored_keys.select(F.col(stored_keys.columns[0]).cast("long").alias("_join_key"))
         firsts = firsts.join(stored.withColumn(STORED, F.lit(True)), "_join_key", "left")
