@@ -195,3 +195,14 @@ def test_absent_required_column_fails_every_row(spark):
     line = ",".join(VALID[c] for c in C.columns if c != "City")
     lines = spark.createDataFrame([(1, 1, header), (1, 2, line)], "file_id long, line_no long, line string")
     assert type_feed(csv_lines.contract_rows(lines)).first()["reason"] is None
+
+
+def test_ranking_puts_null_totals_and_null_values_last(spark):
+    from orderflow.operators.reports import profit_by, rank_totals
+
+    df = spark.createDataFrame(
+        [("a", Decimal("1.0")), ("b", None), (None, Decimal("5.0")), ("c", Decimal("5.0")), ("b", None)],
+        "Channel string, Profit decimal(18,8)",
+    )
+    ranked = [tuple(r) for r in rank_totals(profit_by(df, "Channel"), "Channel").collect()]
+    assert ranked == [(1, "c", Decimal("5.0")), (2, None, Decimal("5.0")), (3, "a", Decimal("1.0")), (4, "b", None)]
