@@ -22,9 +22,10 @@ DATE_FORMAT = "M/d/yyyy"
 
 
 def to_key(e: str) -> str:
-    """Order key text to a 32-bit integer; '007' and '7.0' give 7."""
-    p = raw_pattern(KEY_PATTERN)
-    return f"CASE WHEN {e} RLIKE {p} THEN try_cast(regexp_extract({e}, {p}, 1) AS INT) END"
+    """Order key text to a 32-bit integer; '007' and '7.0' give 7.
+
+    Once the pattern matched, the integer part is the text before the dot."""
+    return f"CASE WHEN {e} RLIKE {raw_pattern(KEY_PATTERN)} THEN try_cast(substring_index({e}, '.', 1) AS INT) END"
 
 
 def to_decimal(e: str, precision: int, scale: int) -> str:

@@ -19,6 +19,12 @@ WHITE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 EDGE_WHITE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters, one by one.
+WHITE_SPACE_CHARS = (
+    [chr(c) for c in range(0x09, 0x0E)] + [chr(c) for c in range(0x1C, 0x21)]
+    + ["\x85", "\xa0", "\u1680"] + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+)
 
 
 def ref(name: str) -> str:
@@ -27,8 +33,17 @@ def ref(name: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """A SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A SQL string literal; characters outside printable ASCII are written
+    as \\uXXXX escapes."""
+    out = []
+    for ch in value:
+        if ch == "\\" or ch == "'":
+            out.append("\\" + ch)
+        elif " " <= ch <= "~":
+            out.append(ch)
+        else:
+            out.append(f"\\u{ord(ch):04x}")
+    return "'" + "".join(out) + "'"
 
 
 def raw_pattern(pattern: str) -> str:
@@ -64,7 +79,11 @@ def is_placeholder(e: str, placeholders: tuple[str, ...]) -> str:
     optional = "?" if "" in placeholders else ""
     body = f"(?:{words}){optional}" if words else ""
     pattern = f"(?i)^{WHITE_SPACE_CLASS}*{body}{WHITE_SPACE_CLASS}*\\z"
-    return f"({e} IS NOT NULL AND {e} RLIKE {raw_pattern(pattern)})"
+    # Only a value starting with white space or a placeholder's first letter
+    # can match; the set lookup spares the regular expression for the rest.
+    starts = sorted({p[0].lower() for p in placeholders if p} | {p[0].upper() for p in placeholders if p})
+    first = ", ".join(sql_text(ch) for ch in [*WHITE_SPACE_CHARS, *starts])
+    return f"({e} IS NOT NULL AND substr({e}, 1, 1) IN ({first}) AND {e} RLIKE {raw_pattern(pattern)})"
 
 
 def code_points(e: str) -> str:
