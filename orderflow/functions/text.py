@@ -1,17 +1,14 @@
 """Text cleaning expressions.
 
-Each function returns a Spark SQL expression string over a column reference
-(so a whole projection is sent to the JVM in one call); the ``*_col``
-variants wrap the same expression as a ``Column``.
+Each function returns a Spark SQL expression string over a column reference,
+so a whole projection is sent to the JVM in one call (wrap one in
+``pyspark.sql.functions.expr`` to use it as a ``Column``).
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Characters Python's str.isspace() accepts: ASCII white space, the
 # information separators, NEL, no-break space and the Unicode space separators.
 WHITE_SPACE_CLASS = (
@@ -89,15 +86,3 @@ def is_placeholder(e: str, placeholders: tuple[str, ...]) -> str:
 def code_points(e: str) -> str:
     """Length in Unicode code points."""
     return f"char_length({e})"
-
-
-def blank_to_null_col(name: str) -> Column:
-    return F.expr(blank_to_null(ref(name)))
-
-
-def trim_spaces_col(name: str) -> Column:
-    return F.expr(trim_spaces(ref(name)))
-
-
-def strip_white_space_col(c: Column) -> Column:
-    return F.regexp_replace(c, EDGE_WHITE_SPACE, "")

@@ -78,17 +78,6 @@ def is_valid() -> Column:
     return F.col(REASON).isNull()
 
 
-def first_arrivals(typed: DataFrame, contract: Contract = ORDER_CONTRACT) -> DataFrame:
-    """One row per key with a valid row: the key and the arrival of its first
-    valid row.  Invalid rows feed NULL into ``min`` instead of being filtered
-    out, so the typing stays above the scan's repartition."""
-    return (
-        typed.groupBy(contract.key)
-        .agg(F.min(F.when(is_valid(), F.col(ARRIVAL))).alias(FIRST))
-        .where(F.col(FIRST).isNotNull())
-    )
-
-
 def first_rows(
     typed: DataFrame,
     columns: list[str],
