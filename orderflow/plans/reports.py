@@ -121,3 +121,18 @@ SELECT CAST(grouping(Region) + grouping(Country) + grouping(City) AS INTEGER) AS
   CAST(sum(Profit) AS DECIMAL(28,8)) AS TotalProfit
 FROM routed WHERE status = 'inserted'
 GROUP BY ROLLUP (Region, Country, City)"""
+
+
+def profit_trend_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted orders and total profit per order month and region, to follow
+    the feed over time once late files have been applied."""
+    accepted = accepted_orders(spark, base, ["OrderDate", "Region", "Profit"])
+    return accepted.groupBy(F.trunc("OrderDate", "month").alias("month"), "Region").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("Profit").alias(R.TOTAL)
+    )
+
+
+PROFIT_TREND_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', OrderDate) AS DATE) AS month, Region, CAST(count(*) AS BIGINT) AS orders,
+  CAST(sum(Profit) AS DECIMAL(28,8)) AS TotalProfit
+FROM routed WHERE status = 'inserted' GROUP BY 1, 2"""
