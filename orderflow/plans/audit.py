@@ -32,7 +32,7 @@ def audit_retention(spark: SparkSession, base: str, n: int = 8) -> DataFrame:
     return spark.read.parquet(path).select("run_id", "line_no", "message")
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns.
+# Expected-result SQL (DuckDB dialect) stating what each report returns.
 AUDIT_LOG_PARSE_SQL = r"""
 WITH m AS (SELECT run_id, line_no, regexp_replace(message, '\s+$', '') AS msg FROM audit_log),
 k AS (SELECT *, nullif(regexp_extract(msg, '^\[([A-Z ]+)\]', 1), '') AS kind FROM m)

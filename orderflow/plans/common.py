@@ -27,13 +27,13 @@ def typed_arrivals(spark: SparkSession, base: str, contract: Contract = ORDER_CO
 
 
 def sql_text(name: str) -> str:
-    """A reference SQL file shipped next to the plans."""
+    """A expected-result SQL file shipped next to the plans."""
     return resources.files("orderflow.plans").joinpath(f"{name}.sql").read_text()
 
 
 def typed_cte() -> str:
     """``typed`` and ``routed`` as SQL common table expressions: the typed
-    feed, and every row with its arrival and outcome.  Reference SQL of the
+    feed, and every row with its arrival and outcome.  Expected-result SQL of the
     queries below starts with these."""
     return (
         "WITH typed AS (\n" + sql_text("typed_feed") + "\n),\n"

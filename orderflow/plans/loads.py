@@ -213,7 +213,7 @@ def load_raw_csv_files(spark: SparkSession, base: str) -> DataFrame:
     return accepted.unionByName(rejected)
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns.
+# Expected-result SQL (DuckDB dialect) stating what each job returns.
 _RUN_ID = "(SELECT strftime(max(received_at), '%Y%m%d_%H%M%S') FROM feed_files)"
 _HISTORY_COLUMNS = (
     "orderid, orderdate, unitcost, price, orderqty, costofsales, sales, profit, channel, promotionname, "

@@ -81,7 +81,7 @@ def approx_distinct_orders_by_region(spark: SparkSession, base: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns.
+# Expected-result SQL (DuckDB dialect) stating what each report returns.
 PROFIT_BY_REGION_ACCEPTED_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY TotalProfit DESC NULLS LAST, Region ASC NULLS LAST) AS INTEGER) AS rank,
   Region, TotalProfit

@@ -159,7 +159,7 @@ def audit_messages(spark: SparkSession, base: str, detail: bool = False) -> Data
     return routed.select(FILE_ID, LINE_NO, message.alias("message"))
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns.
+# Expected-result SQL (DuckDB dialect) stating what each query returns.
 ROUTE_ROWS_SQL = "SELECT file_id, line_no, OrderID, status, reason FROM routed"
 DEDUP_FIRST_WINS_SQL = "SELECT OrderID, file_id, line_no, Profit FROM routed WHERE status = 'inserted'"
 DUPLICATE_ROWS_SQL = "SELECT file_id, line_no, OrderID, CAST(copy AS INTEGER) AS copy FROM routed WHERE status = 'duplicate'"

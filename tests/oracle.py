@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query, order-insensitively."""
+"""Compare a Spark result with a DuckDB query stating the expected result, order-insensitively."""
 
 from __future__ import annotations
 

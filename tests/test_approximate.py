@@ -1,5 +1,5 @@
 """The approximate reports stay within their stated error of exact answers
-computed by DuckDB from the routing reference SQL."""
+computed by DuckDB from the routing expected-result SQL."""
 
 from __future__ import annotations
 

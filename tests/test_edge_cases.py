@@ -7,6 +7,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.contract import ORDER_CONTRACT as C
 from orderflow.operators import clean
@@ -206,3 +207,16 @@ def test_ranking_puts_null_totals_and_null_values_last(spark):
     )
     ranked = [tuple(r) for r in rank_totals(profit_by(df, "Channel"), "Channel").collect()]
     assert ranked == [(1, "c", Decimal("5.0")), (2, None, Decimal("5.0")), (3, "a", Decimal("1.0")), (4, "b", None)]
+
+
+def test_audit_lines_name_the_key_as_written(spark):
+    from orderflow.functions.messages import outcome_message
+
+    df = spark.createDataFrame(
+        [("duplicate", "7077.0", None), ("error", None, "null:OrderID"), ("error", "12", "bad_number:Price")],
+        "status string, key_text string, reason string",
+    )
+    short = [r[0] for r in df.select(outcome_message(F.col("status"), F.col("key_text"))).collect()]
+    assert short == ["[DUPLICATE] OrderID 7077.0", "[ERROR] OrderID None", "[ERROR] OrderID 12"]
+    detailed = [r[0] for r in df.select(outcome_message(F.col("status"), F.col("key_text"), F.col("reason"))).collect()]
+    assert detailed == ["[DUPLICATE] OrderID 7077.0", "[ERROR] OrderID None: null:OrderID", "[ERROR] OrderID 12: bad_number:Price"]

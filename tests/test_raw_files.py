@@ -108,7 +108,7 @@ def test_columns_present_and_headers(spark, base):
 
 
 def test_load_raw_csv_files_routes_like_the_typed_feed(spark, base):
-    """Parse the lines with the csv module, route them with the reference SQL
+    """Parse the lines with the csv module, route them with the expected-result SQL
     of the typed feed, and name absent columns where that SQL sees NULL."""
     import pandas as pd
 
