@@ -27,7 +27,7 @@ def typed_arrivals(spark: SparkSession, base: str, contract: Contract = ORDER_CO
 
 
 def sql_text(name: str) -> str:
-    """A expected-result SQL file shipped next to the plans."""
+    """An expected-result SQL file shipped next to the plans."""
     return resources.files("orderflow.plans").joinpath(f"{name}.sql").read_text()
 
 
