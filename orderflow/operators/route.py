@@ -9,9 +9,13 @@ rows duplicates.
 Plan shape, chosen for skewed keys: the first arrival of every key comes
 from an aggregation (``min`` of the arrival struct), which Spark combines map
 side, so a key holding a third of all rows costs one partial row per input
-partition rather than one giant task.  Per-row labels then come from an
-equi-join of valid rows with those firsts, a join whose skewed partitions
-adaptive execution can split.  Error rows never enter a shuffle.
+partition rather than one giant task.  Per-row labels then come from one
+left join of all rows with those firsts (grouped on the join key, so the
+join reuses that partitioning); adaptive execution can split its skewed
+partitions.  Error rows join on spread negative keys that never match, so
+rows without a usable key do not crowd one partition.  Reports that only
+need the winning rows take them from ``min(struct(arrival, columns...))``
+per key and need no join.
 """
 
 from __future__ import annotations
