@@ -220,3 +220,14 @@ def test_audit_lines_name_the_key_as_written(spark):
     assert short == ["[DUPLICATE] OrderID 7077.0", "[ERROR] OrderID None", "[ERROR] OrderID 12"]
     detailed = [r[0] for r in df.select(outcome_message(F.col("status"), F.col("key_text"), F.col("reason"))).collect()]
     assert detailed == ["[DUPLICATE] OrderID 7077.0", "[ERROR] OrderID None: null:OrderID", "[ERROR] OrderID 12: bad_number:Price"]
+
+
+def test_large_rankings_are_numbered_like_small_ones(spark):
+    from orderflow.operators.reports import profit_by, rank_totals
+
+    rows = [(f"v{i % 37}" if i % 11 else None, Decimal(i % 13) if i % 7 else None) for i in range(500)]
+    df = spark.createDataFrame(rows, "Channel string, Profit decimal(18,8)")
+    totals = profit_by(df, "Channel")
+    small = sorted(tuple(r) for r in rank_totals(totals, "Channel").collect())
+    spread = sorted(tuple(r) for r in rank_totals(totals, "Channel", single_task_rows=3).collect())
+    assert small == spread and [r[0] for r in small] == list(range(1, len(small) + 1))
