@@ -229,5 +229,12 @@ def test_large_rankings_are_numbered_like_small_ones(spark):
     df = spark.createDataFrame(rows, "Channel string, Profit decimal(18,8)")
     totals = profit_by(df, "Channel")
     small = sorted(tuple(r) for r in rank_totals(totals, "Channel").collect())
-    spread = sorted(tuple(r) for r in rank_totals(totals, "Channel", single_task_rows=3).collect())
+    import orderflow.operators.reports as reports_module
+
+    before = reports_module.SINGLE_TASK_RANKING_BYTES
+    reports_module.SINGLE_TASK_RANKING_BYTES = 0
+    try:
+        spread = sorted(tuple(r) for r in rank_totals(totals, "Channel", single_task_rows=3).collect())
+    finally:
+        reports_module.SINGLE_TASK_RANKING_BYTES = before
     assert small == spread and [r[0] for r in small] == list(range(1, len(small) + 1))
