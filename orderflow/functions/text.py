@@ -70,8 +70,10 @@ def is_placeholder(e: str, placeholders: tuple[str, ...]) -> str:
     """True for a non-NULL value that is only a placeholder such as 'nan' or
     'None', compared after stripping white space and lower-casing.
 
-    Written as one anchored match, which rejects ordinary values at their
+    Without placeholders nothing is one.  Written as one anchored match, which rejects ordinary values at their
     first character."""
+    if not placeholders:
+        return "false"
     words = "|".join(re.escape(p.lower()) for p in placeholders if p)
     optional = "?" if "" in placeholders else ""
     body = f"(?:{words}){optional}" if words else ""

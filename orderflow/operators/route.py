@@ -10,9 +10,8 @@ Plan shape, chosen for skewed keys: the first arrival of every key comes
 from an aggregation (``min`` of the arrival struct), which Spark combines map
 side, so a key holding a third of all rows costs one partial row per input
 partition rather than one giant task.  Per-row labels then come from one
-left join of all rows with those firsts (grouped on the join key, so the
-join reuses that partitioning); adaptive execution can split its skewed
-partitions.  Error rows join on spread negative keys that never match, so
+left join of all rows with those firsts, whose skewed partitions adaptive
+execution can split.  Error rows join on spread negative keys that never match, so
 rows without a usable key do not crowd one partition.  Reports that only
 need the winning rows take them from ``min(struct(arrival, columns...))``
 per key and need no join.
@@ -129,11 +128,13 @@ def route(
     rows on ``_join_key``: the key for valid rows, a spread negative value for
     invalid ones."""
     key = contract.key
-    # Grouped on the join key itself, so the join reuses this partitioning.
+    # Cast after grouping: the join then deals out both sides itself, which
+    # lets adaptive execution split a hot key.
     firsts = (
-        typed.groupBy(F.col(key).cast("long").alias("_join_key"))
+        typed.groupBy(key)
         .agg(F.min(F.when(is_valid(), F.col(ARRIVAL))).alias(FIRST))
         .where(F.col(FIRST).isNotNull())
+        .select(F.col(key).cast("long").alias("_join_key"), FIRST)
     )
     if stored_keys is not None:
         stored = stored_keys.select(F.col(stored_keys.columns[0]).cast("long").alias("_join_key"))

@@ -19,6 +19,7 @@ calls to the JVM.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderflow import contract as k
 from orderflow.contract import ORDER_CONTRACT, REASON, Contract
@@ -67,7 +68,7 @@ def type_feed(df: DataFrame, contract: Contract = ORDER_CONTRACT, keep_clean_tex
 
     ``df`` holds the contract columns as text plus any other columns (file id,
     line number, arrival order...), which pass through.  A contract column the
-    input lacks is treated as NULL.  When ``df`` has an array column
+    input lacks is NULL and, if required, fails every row.  When ``df`` has an array column
     ``_missing`` listing contract columns its source file lacked, a missing
     required column fails the row as ``absent:<column>``.
 
@@ -75,6 +76,10 @@ def type_feed(df: DataFrame, contract: Contract = ORDER_CONTRACT, keep_clean_tex
     the typed contract columns in table order and ``reason``; with
     ``keep_clean_text`` also the cleaned text as ``_clean_<column>``.
     """
+    lacking = [c for c in contract.columns if c not in df.columns]
+    if lacking:
+        absent = F.array(*[F.lit(c) for c in lacking])
+        df = df.withColumn(MISSING, F.array_union(MISSING, absent) if MISSING in df.columns else absent)
     columns = df.columns
     has_missing = MISSING in columns
     contract_cols = set(contract.columns)

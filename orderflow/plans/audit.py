@@ -29,7 +29,8 @@ def audit_retention(spark: SparkSession, base: str, n: int = 8) -> DataFrame:
     kept = A.retain_newest(read_audit_log(spark, base), read_load_runs(spark, base), n)
     path = new_output_folder(spark, "audit_retention")
     sinks.replace_partitions(kept.select("run_id", "line_no", "message"), path)
-    return spark.read.parquet(path).select("run_id", "line_no", "message")
+    # With a declared schema, runs without any line read back as no rows.
+    return spark.read.schema("line_no bigint, message string, run_id string").parquet(path).select("run_id", "line_no", "message")
 
 
 # Expected-result SQL (DuckDB dialect) stating what each report returns.

@@ -144,7 +144,7 @@ def load(
     sinks.overwrite(sinks.rejected_rows(staged, rejected_statuses), tables.rejected)
     if stop_after == "rejected":
         return _counts_of(staged)
-    sinks.replace_partitions(sinks.audit_rows(staged, run_id, detail=detail), tables.audit)
+    sinks.replace_run(sinks.audit_rows(staged, run_id, detail=detail), tables.audit, run_id)
     if stop_after == "audit":
         return _counts_of(staged)
 
@@ -155,7 +155,7 @@ def load(
         F.lit(input_path).cast("string").alias("input_path"),
         *COUNT_COLUMNS,
     )
-    sinks.replace_partitions(summary, tables.runs)
+    sinks.replace_run(summary, tables.runs, run_id)
     remove_own_folder(spark, staging)
     return sinks.read_run(spark, tables.runs, run_id).select(*COUNT_COLUMNS)
 

@@ -191,9 +191,9 @@ def audit_sink(spark: SparkSession, base: str, run_id: str | None = None) -> Dat
     staging = tables.staging(run)
     routed.select(FILE_ID, LINE_NO, "key_text", STATUS, REASON).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    sinks.replace_partitions(sinks.audit_rows(staged.where(F.col(STATUS) == ERROR), other), tables.audit)
-    sinks.replace_partitions(sinks.audit_rows(staged, run), tables.audit)
-    sinks.replace_partitions(sinks.audit_rows(staged, run), tables.audit)
+    sinks.replace_run(sinks.audit_rows(staged.where(F.col(STATUS) == ERROR), other), tables.audit, other)
+    sinks.replace_run(sinks.audit_rows(staged, run), tables.audit, run)
+    sinks.replace_run(sinks.audit_rows(staged, run), tables.audit, run)
     return sinks.read_run(spark, tables.audit, run, sinks.AUDIT_SCHEMA).select(sinks.RUN_ID, FILE_ID, LINE_NO, "message")
 
 

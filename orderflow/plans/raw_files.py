@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.contract import FILE_ID, LINE_NO, ORDER_CONTRACT
 from orderflow.functions.text import sql_text
+from orderflow.operators.joins import broadcast_if_small
 from orderflow.session import prepare
 from orderflow.sources import csv_lines
 from orderflow.sources.tables import read_feed_files, read_feed_lines
@@ -44,7 +45,7 @@ def check_columns_present(spark: SparkSession, base: str) -> DataFrame:
         FILE_ID, f"try_element_at(filter({_REQUIRED_ARRAY}, c -> NOT array_contains(names, c)), 1) AS missing_column"
     ).where("missing_column IS NOT NULL")
     data = csv_lines.data_lines(lines).select(FILE_ID, LINE_NO)
-    return data.join(F.broadcast(header), FILE_ID).selectExpr(
+    return data.join(broadcast_if_small(header), FILE_ID).selectExpr(
         FILE_ID,
         LINE_NO,
         "concat('absent:', missing_column) AS reason",
@@ -79,12 +80,13 @@ def ragged_line_report(spark: SparkSession, base: str) -> DataFrame:
         "line = '' AS empty",
         f"CASE WHEN line = '' THEN NULL ELSE size({csv_lines.fields_expr('line')}) END AS n_fields",
     )
-    per_width = data.join(csv_lines.broadcast_if_small(widths), FILE_ID, "left").groupBy(FILE_ID).agg(
+    per_width = data.join(broadcast_if_small(widths), FILE_ID, "left").groupBy(FILE_ID).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("empty").alias("empty"),
         F.count_if(~F.col("empty") & (F.col("n_fields") < F.col("width"))).alias("short"),
         F.count_if(~F.col("empty") & (F.col("n_fields") > F.col("width"))).alias("long"),
     )
-    return per_width.select(
-        FILE_ID, *[F.col(c).cast("long").alias(c) for c in ("lines", "empty", "short", "long")]
+    # Files that hold only a header have no data line to count.
+    return widths.select(FILE_ID).join(per_width, FILE_ID, "full").select(
+        FILE_ID, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("lines", "empty", "short", "long")]
     )

@@ -21,7 +21,7 @@ KEY = C.key
 
 def accepted_orders(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
     """Inserted rows (first valid row per key) restricted to ``columns``."""
-    return first_rows(typed_arrivals(spark, base), [KEY, *[c for c in columns if c != KEY]])
+    return first_rows(typed_arrivals(spark, base), list(dict.fromkeys([KEY, *columns])))
 
 
 def profit_by_region_accepted(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each file is identified by ``file_id``; its line 1 is the header.  Lines are
 split into fields with one regular expression (a comma separates fields
 only when it is followed by an even number of double quotes, i.e. it is not
 inside a quoted field), then quoted fields lose their enclosing quotes and
-doubled quotes become one.  Empty fields are NULL.  Lines never hold line
+doubled quotes become one.  Empty fields, quoted or not, are NULL.  Lines never hold line
 breaks, so no record spans two rows.
 
 All of it is built-in SQL (``split`` and the ``transform`` higher-order
@@ -31,18 +31,22 @@ HEADER_LINE = 1
 def fields_expr(line: str) -> str:
     """SQL expression: the fields of a CSV line as array<string>."""
     return (
-        f"transform(split({line}, {raw_pattern(FIELD_SEPARATOR)}, -1), f -> "
-        "CASE WHEN f = '' THEN NULL "
-        "WHEN char_length(f) >= 2 AND startswith(f, '\"') AND endswith(f, '\"') "
+        f"transform(split({line}, {raw_pattern(FIELD_SEPARATOR)}, -1), f -> nullif("
+        "CASE WHEN char_length(f) >= 2 AND startswith(f, '\"') AND endswith(f, '\"') "
         "THEN replace(substring(f, 2, char_length(f) - 2), '\"\"', '\"') "
-        "ELSE f END)"
+        "ELSE f END, ''))"
     )
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``raw_names`` as written and ``names`` stripped of
-    surrounding white space (case kept)."""
-    return lines.where(F.col(LINE_NO) == HEADER_LINE).selectExpr(
+    surrounding white space (case kept).  A file without a header line fails
+    the query: its data could not be named."""
+    files = lines.groupBy(FILE_ID).agg(F.min(LINE_NO).alias("_first")).where(
+        f"CASE WHEN _first > {HEADER_LINE} "
+        f"THEN raise_error(concat('file ', CAST({FILE_ID} AS STRING), ' has no header line')) ELSE true END"
+    )
+    return lines.where(F.col(LINE_NO) == HEADER_LINE).join(files.select(FILE_ID), FILE_ID).selectExpr(
         FILE_ID,
         f"transform({fields_expr('line')}, f -> coalesce(f, '')) AS raw_names",
     ).selectExpr(

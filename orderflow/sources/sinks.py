@@ -4,8 +4,8 @@ Every writer replaces exactly what one run owns, so a retried run converges
 to the same tables:
 
 * accepted and rejected tables are overwritten as a whole;
-* the audit and run tables are partitioned by ``run_id`` and written with
-  dynamic partition overwrite, which replaces only that run's partition.
+* the audit and run tables are partitioned by ``run_id``, and a run
+  overwrites its own partition folder, also with no rows.
 
 Key uniqueness, NOT NULL and length limits are settled by routing before any
 write; no sink relies on the storage to refuse rows.
@@ -66,6 +66,12 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def replace_run(df: DataFrame, path: str, run_id: str) -> None:
+    """Replace the rows of one run in a table partitioned by run id.  The run's
+    own folder is overwritten, so a rerun without rows leaves none behind."""
+    overwrite(df.drop(RUN_ID), f"{path}/{RUN_ID}={run_id}")
+
+
 def replace_partitions(df: DataFrame, path: str, column: str = RUN_ID) -> None:
     """Replace only the partitions of ``column`` present in ``df``."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)

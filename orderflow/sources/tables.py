@@ -18,6 +18,8 @@ from orderflow.contract import FILE_ID, LINE_NO, ORDER_CONTRACT, Contract
 # column, and this pair is what tells them apart.
 SOURCE_FILE = "_src_file"
 SOURCE_ROW = "_src_row"
+# Contract columns that the source of a row lacks.
+MISSING = "_missing"
 
 
 def table_path(base: str, name: str) -> str:
@@ -40,8 +42,11 @@ def read_feed_path(spark: SparkSession, path: str, contract: Contract = ORDER_CO
 
     With ``with_identity`` the rows also carry their physical position
     (file hash and row index), taken from the scan's metadata, which stays the
-    same when a task is retried."""
+    same when a task is retried.  Contract columns that the files lack read as
+    NULL and are listed in an extra array column ``_missing``."""
     df = spark.read.schema(feed_schema(contract)).parquet(path)
+    stored = spark.read.parquet(path).columns
+    lacking = [F.lit(c) for c in contract.columns if c not in stored]
     position = F.col("_metadata.row_index")
     if with_identity:
         df = df.select(
@@ -49,6 +54,8 @@ def read_feed_path(spark: SparkSession, path: str, contract: Contract = ORDER_CO
             F.xxhash64(F.col("_metadata.file_path")).alias(SOURCE_FILE),
             position.alias(SOURCE_ROW),
         )
+    if lacking:
+        df = df.withColumn(MISSING, F.array(*lacking))
     return spread(df, position)
 
 

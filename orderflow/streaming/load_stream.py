@@ -77,6 +77,11 @@ class StreamTables:
         return f"{self.root}/_staging/{batch_id}"
 
 
+# By default a file more than a week older than the newest one is skipped for
+# good.  Late files must load, so Spark has to remember every file name.
+NO_AGE_LIMIT = "36500d"
+
+
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the order files of ``landing`` in arrival (modification time)
     order, carrying each row's physical position."""
@@ -84,6 +89,7 @@ def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int =
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", NO_AGE_LIMIT)
         .parquet(landing)
         .select(
             "*",
@@ -99,8 +105,10 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _replace_batch(df: DataFrame, path: str, partitions: tuple[str, ...] = (BATCH,)) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+def _replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Overwrite the batch's own folder.  A batch without rows writes an empty
+    file with the columns, so later batches can always read the table."""
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: DataFrame, tables: StreamTables, run_id: str) -> None:
@@ -123,15 +131,15 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: D
     staging = tables.staging(batch_id)
     routed.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(routed.schema).parquet(staging)
-    tag = F.lit(batch_id).alias(BATCH)
-    _replace_batch(sinks.accepted_rows(staged).select("*", tag), tables.accepted)
-    _replace_batch(sinks.rejected_rows(staged).select("*", tag), tables.rejected)
-    _replace_batch(sinks.audit_rows(staged, run_id).select("*", tag), tables.audit, (sinks.RUN_ID, BATCH))
-    _replace_batch(staged.agg(*outcome_counts(F.col(STATUS))).select("*", tag), tables.counts)
+    _replace_batch(sinks.accepted_rows(staged), tables.accepted, batch_id)
+    _replace_batch(sinks.rejected_rows(staged), tables.rejected, batch_id)
+    _replace_batch(sinks.audit_rows(staged, run_id).drop(sinks.RUN_ID), f"{tables.audit}/{sinks.RUN_ID}={run_id}", batch_id)
+    _replace_batch(staged.agg(*outcome_counts(F.col(STATUS))), tables.counts, batch_id)
     inserted = staged.where(F.col(STATUS) == "inserted")
     _replace_batch(
-        inserted.groupBy("Region").agg(F.count(F.lit(1)).alias("orders"), F.sum("Profit").alias("TotalProfit")).select("*", tag),
+        inserted.groupBy("Region").agg(F.count(F.lit(1)).alias("orders"), F.sum("Profit").alias("TotalProfit")),
         tables.region_profit,
+        batch_id,
     )
     remove_own_folder(spark, staging)
 
