@@ -7,7 +7,6 @@ distance around every hit.  Case, punctuation and spacing do not count."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -16,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.llm.batches import plain_utf8
+
 ERROR_SHARE = 0.1
 # Pieces get at least this many characters, so that common phrases do not hit;
 # with fewer pieces, fewer edits are allowed.
@@ -23,11 +24,10 @@ PIECE_CHARACTERS = 12
 # Items are searched this many at a time, which bounds the automaton.
 ITEMS_PER_PASS = 20_000
 
-_BREAKS = re.compile(r"[\W_]+")
-
 
 def normalise(text: str | None) -> str:
-    return _BREAKS.sub(" ", (text or "").lower()).strip()
+    """Lower-cased words without ASCII punctuation, one space between them."""
+    return " ".join(plain_utf8(text).decode("utf-8", "surrogatepass").split())
 
 
 def allowed_errors(item: str) -> int:
