@@ -108,10 +108,10 @@ def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     texts repeat nothing; rows without an id are left alone, as no result could
     name them.  Other columns are ignored."""
     source = docs.select(
-        F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("version")
+        F.col(doc_id).alias("id"), F.col(text).alias("text"), F.hash(text).alias("version")
     ).filter("id is not null and text is not null")
     id_type = source.schema["id"].dataType.simpleString()
-    runs = source.mapInArrow(_run_rows, f"id {id_type}, version bigint, run bigint, start int, end int, again boolean")
+    runs = source.mapInArrow(_run_rows, f"id {id_type}, version int, run bigint, start int, end int, again boolean")
     # The join key is another form of the grouping key: the join then deals
     # out both sides itself and can split a passage with very many copies.
     repeated = (
