@@ -19,7 +19,7 @@ WORDS_PER_BLOCK = 1024
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_REPEATS = 2.0
-DOCUMENTS_PER_RANGE = 50_000
+DOCUMENTS_PER_RANGE = 10_000
 SLOTS_PER_RANGE = 1 << 20
 
 
