@@ -24,7 +24,8 @@ WORDS_PER_LANGUAGE = 50_000
 UNKNOWN = "und"
 # Each shorter n-gram length counts less than the one above it.
 BACKOFF = np.log(0.4)
-MEMORY = 200_000
+# Scored words and n-grams that a worker remembers before it starts over.
+MEMORY = 400_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -46,39 +47,54 @@ class LanguageModel:
     words: dict[str, np.ndarray]
     grams: dict[str, np.ndarray]
     floor: float
-    _index: dict[str, int] = field(default_factory=dict)
-    _rows: list[np.ndarray] = field(default_factory=list)
+    _rows: dict[str, int] = field(default_factory=dict)  # word to row of _scores
+    _scores: np.ndarray | None = None
+    _guessed: dict[str, np.ndarray] = field(default_factory=dict)
 
     def word_scores(self, word: str) -> np.ndarray:
         known = self.words.get(word)
         if known is not None:
             return known
         parts = [self._gram_scores(g) for g in _grams(word[:64], LONGEST)] or [self._gram_scores(f" {word} ")]
-        return np.mean(parts, axis=0) + BACKOFF
+        return sum(parts) / len(parts) + BACKOFF
 
     def _gram_scores(self, gram: str) -> np.ndarray:
         known = self.grams.get(gram)
-        if known is not None:
-            return known
-        if len(gram) == 1:
-            return np.full(len(self.languages), self.floor)
-        return (self._gram_scores(gram[:-1]) + self._gram_scores(gram[1:])) / 2 + BACKOFF
+        if known is None:
+            known = self._guessed.get(gram)
+        if known is None:
+            if len(gram) == 1:
+                known = np.full(len(self.languages), self.floor)
+            else:
+                known = (self._gram_scores(gram[:-1]) + self._gram_scores(gram[1:])) / 2 + BACKOFF
+            self._guessed[gram] = known
+        return known
+
+    def _rows_of(self, words: list[str]) -> np.ndarray:
+        """The row of each word in ``_scores``, scoring new words on the way."""
+        if self._scores is None or len(self._rows) > MEMORY or len(self._guessed) > MEMORY:
+            self._rows.clear()
+            self._guessed.clear()
+            self._scores = np.zeros((1024, len(self.languages)))
+        get = self._rows.get
+        rows = np.array([get(w, -1) for w in words])
+        for i in np.flatnonzero(rows < 0).tolist():
+            row = get(words[i])
+            if row is None:
+                row = self._rows[words[i]] = len(self._rows)
+                if row == len(self._scores):
+                    self._scores = np.concatenate([self._scores, np.zeros_like(self._scores)])
+                self._scores[row] = self.word_scores(words[i])
+            rows[i] = row
+        return rows
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability among those known."""
         words = words_of(text)
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if len(self._rows) > MEMORY:
-            self._index.clear()
-            self._rows.clear()
-        total = np.zeros(len(self.languages))
-        for word, count in Counter(words).items():
-            at = self._index.get(word)
-            if at is None:
-                at = self._index[word] = len(self._rows)
-                self._rows.append(self.word_scores(word))
-            total += count * self._rows[at]
+        rows = self._rows_of(words)
+        total = self._scores[rows].sum(axis=0)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(np.clip(total - total[best], -50, 0)).sum())
 
