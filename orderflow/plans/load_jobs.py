@@ -7,8 +7,8 @@ One run:
 2. route every row and write the routed rows once to a staging table in the
    run's folder, partitioned by outcome; every later step reads that table,
    so routing runs once and a retried step sees the same rows;
-3. replace the accepted table (or append, for incremental loads) and the
-   rejected table;
+3. replace the accepted table (for incremental loads, the run's own folder of
+   new rows beside the stored table) and the rejected table;
 4. replace the run's partition of the audit table;
 5. write the run's summary row last, so a summary only exists for a run
    whose tables are complete.
@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderflow.contract import DUPLICATE, ERROR, FILE_ID, LINE_NO, ORDER_CONTRACT, REASON, STATUS, Contract
 from orderflow.operators.route import outcome_counts, route
@@ -45,6 +46,11 @@ class LoadTables:
     def accepted(self) -> str:
         return f"{self.root}/accepted"
 
+    @property
+    def added(self) -> str:
+        """New rows of incremental loads, one folder per run."""
+        return f"{self.root}/added"
+
     @property
     def rejected(self) -> str:
         return f"{self.root}/rejected"
@@ -91,6 +97,19 @@ def history_layout(accepted: DataFrame, contract: Contract = ORDER_CONTRACT) ->
     )
 
 
+def stored_orders(stored: DataFrame, tables: LoadTables, without_run: str | None = None) -> DataFrame:
+    """The stored order table together with the rows that incremental loads
+    added to it, those of ``without_run`` left out."""
+    spark = stored.sparkSession
+    if not sinks.table_exists(spark, tables.added):
+        return stored
+    schema = T.StructType([*stored.schema.fields, T.StructField(sinks.RUN_ID, T.StringType())])
+    added = spark.read.schema(schema).parquet(tables.added)
+    if without_run is not None:
+        added = added.where(F.col(sinks.RUN_ID) != without_run)
+    return stored.unionByName(added.drop(sinks.RUN_ID))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (its staging table)."""
     jvm = spark.sparkContext._jvm
@@ -106,8 +125,7 @@ def load(
     *,
     strict_dates: bool = False,
     rejected_statuses: tuple[str, ...] = (DUPLICATE, ERROR),
-    stored_keys: DataFrame | None = None,
-    target: str | None = None,
+    stored: DataFrame | None = None,
     variant: str = "tolerant",
     input_path: str | None = None,
     detail: bool = False,
@@ -116,16 +134,19 @@ def load(
     """Run one load of ``typed`` (the typed feed with arrival order; with
     ``strict_dates`` it must keep the cleaned text) and return its counts.
 
-    ``target``/``stored_keys``: for an incremental load, the stored order
-    table to append to and its keys; valid rows of stored keys are
-    duplicates.  Without them the accepted table is replaced.
+    ``stored``: for an incremental load, the stored order table, which is
+    only read.  Valid rows whose key it or another run's new rows hold are
+    duplicates; ``stored_orders`` reads the table with all new rows.  Without
+    it the accepted table is replaced.
     ``stop_after`` ends the run after the named step ("staging",
     "accepted", "rejected" or "audit"), as an interrupted run would."""
     prepare(spark)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if strict_dates:
         require_valid_dates(typed)
-    routed = route(typed, stored_keys=stored_keys).select(
+    # A repeated run must not take its own earlier rows for stored ones.
+    keys = None if stored is None else stored_orders(stored, tables, without_run=run_id).select(C.key.lower())
+    routed = route(typed, stored_keys=keys).select(
         FILE_ID, LINE_NO, KEY_TEXT, *C.columns, REASON, STATUS
     )
     staging = tables.staging(run_id)
@@ -135,8 +156,8 @@ def load(
     if stop_after == "staging":
         return _counts_of(staged)
 
-    if target is not None:
-        sinks.append(history_layout(sinks.accepted_rows(staged, lineage=False)), target)
+    if stored is not None:
+        sinks.replace_run(history_layout(sinks.accepted_rows(staged, lineage=False)), tables.added, run_id)
     else:
         sinks.overwrite(sinks.accepted_rows(staged), tables.accepted)
     if stop_after == "accepted":

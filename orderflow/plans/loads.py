@@ -18,7 +18,7 @@ from orderflow.operators import reports as R
 from orderflow.operators.route import first_rows, is_valid, route, with_arrival
 from orderflow.operators.validate import type_feed
 from orderflow.plans.common import typed_arrivals
-from orderflow.plans.load_jobs import LoadTables, load
+from orderflow.plans.load_jobs import LoadTables, load, stored_orders
 from orderflow.session import new_output_folder, prepare, run_id_of
 from orderflow.sources import csv_lines, sinks
 from orderflow.sources.tables import read_feed_files, read_feed_lines, read_order_history
@@ -56,29 +56,24 @@ def load_orders_strict_report(spark: SparkSession, base: str, dim: str = "Countr
     return R.rank_totals(totals, d).select("rank", F.col(d).alias("value"), R.TOTAL)
 
 
-def _incremental(spark: SparkSession, base: str, job: str) -> tuple[LoadTables, str]:
-    """Start a target from the stored order table, then load the feed into
-    it; stored keys make later rows duplicates."""
-    tables = _tables(spark, job)
-    target = f"{tables.root}/order_table"
-    sinks.overwrite(read_order_history(spark, base), target)
-    stored = spark.read.parquet(target).select("orderid")
-    load(spark, typed_arrivals(spark, base), tables, feed_run_id(spark, base), stored_keys=stored, target=target, variant="incremental")
-    return tables, target
+def _incremental(spark: SparkSession, base: str, job: str) -> DataFrame:
+    """The stored order table after the feed has been loaded into it; stored
+    keys make later rows duplicates."""
+    tables, stored = _tables(spark, job), read_order_history(spark, base)
+    load(spark, typed_arrivals(spark, base), tables, feed_run_id(spark, base), stored=stored, variant="incremental")
+    return stored_orders(stored, tables)
 
 
 def load_orders_incremental(spark: SparkSession, base: str) -> DataFrame:
-    """The stored order table after the feed has been appended to it: stored
+    """The stored order table after an incremental load of the feed: stored
     rows unchanged, new keys added."""
-    _, target = _incremental(spark, base, "load_orders_incremental")
-    return spark.read.parquet(target)
+    return _incremental(spark, base, "load_orders_incremental")
 
 
 def profit_by_dimension_history(spark: SparkSession, base: str) -> DataFrame:
     """Orders and total profit per country over the stored order table
     after an incremental load."""
-    _, target = _incremental(spark, base, "profit_by_dimension_history")
-    return spark.read.parquet(target).groupBy("country").agg(
+    return _incremental(spark, base, "profit_by_dimension_history").groupBy("country").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("profit").alias(R.TOTAL)
     )
 

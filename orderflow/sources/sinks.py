@@ -4,8 +4,8 @@ Every writer replaces exactly what one run owns, so a retried run converges
 to the same tables:
 
 * accepted and rejected tables are overwritten as a whole;
-* the audit and run tables are partitioned by ``run_id``, and a run
-  overwrites its own partition folder, also with no rows.
+* the audit and run tables and the new rows of incremental loads are
+  partitioned by ``run_id``, and a run overwrites its own partition folder, also with no rows.
 
 Key uniqueness, NOT NULL and length limits are settled by routing before any
 write; no sink relies on the storage to refuse rows.
@@ -62,8 +62,9 @@ def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def replace_run(df: DataFrame, path: str, run_id: str) -> None:

@@ -99,12 +99,6 @@ def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int =
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Overwrite the batch's own folder.  A batch without rows writes an empty
     file with the columns, so later batches can always read the table."""
@@ -116,7 +110,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: D
     prepare(spark)
     typed = type_feed(with_arrival(batch, files))
     stored = None
-    if _table_exists(spark, tables.accepted):
+    if sinks.table_exists(spark, tables.accepted):
         # Only keys this batch carries can conflict: filter the stored keys
         # with the batch's distinct keys (bounded by the trigger size) before
         # they meet the batch, so the stored table is scanned, not shuffled.

@@ -13,7 +13,7 @@ from orderflow.contract import ORDER_CONTRACT as C
 from orderflow.operators import audit as A
 from orderflow.plans import loads
 from orderflow.plans.common import typed_arrivals
-from orderflow.plans.load_jobs import LoadTables, MalformedDate, load
+from orderflow.plans.load_jobs import LoadTables, MalformedDate, load, stored_orders
 from orderflow.session import shared_folder
 from orderflow.sources.tables import feed_schema
 
@@ -66,17 +66,32 @@ def test_empty_feed_gives_zero_counts_and_empty_tables(spark):
     assert tuple(counts) == (0, 0, 0, 0, 0)
 
 
-def test_appending_the_same_batch_twice_inserts_nothing(spark):
+def new_tables(spark):
+    return LoadTables(os.path.join(shared_folder(spark), "test-out", uuid.uuid4().hex))
+
+
+def test_loading_the_same_batch_twice_inserts_nothing(spark):
     base = make_base(spark, [(1, 2, {}), (1, 3, {"OrderID": "13"}), (2, 2, {"OrderID": "13"})])
-    tables = LoadTables(os.path.join(shared_folder(spark), "test-out", uuid.uuid4().hex))
-    target = f"{tables.root}/order_table"
-    spark.createDataFrame([], "orderid long").write.parquet(target)
+    tables, stored = new_tables(spark), spark.createDataFrame([], "orderid long")
     typed = typed_arrivals(spark, base)
-    first = load(spark, typed, tables, "20200101_000000", stored_keys=spark.read.parquet(target).select("orderid"), target=target).first()
+    first = load(spark, typed, tables, "20200101_000000", stored=stored).first()
     assert first["inserted"] == 2 and first["duplicates"] == 1
-    second = load(spark, typed, tables, "20200101_000001", stored_keys=spark.read.parquet(target).select("orderid"), target=target).first()
+    second = load(spark, typed, tables, "20200101_000001", stored=stored).first()
     assert second["inserted"] == 0 and second["duplicates"] == 3
-    assert spark.read.parquet(target).count() == 2
+    assert sorted(r.orderid for r in stored_orders(stored, tables).collect()) == [12, 13]
+
+
+@pytest.mark.parametrize("step", ["staging", "accepted", "rejected", "audit", None])
+def test_incremental_load_repeated_after_a_stop_equals_one_run(spark, step):
+    base = make_base(spark, [(1, 2, {}), (1, 3, {"OrderID": "13"}), (2, 2, {"OrderID": "13"}), (2, 3, {"OrderID": "14"})])
+    tables, stored = new_tables(spark), spark.createDataFrame([(14,)], "orderid long")
+    typed = typed_arrivals(spark, base)
+    load(spark, typed, tables, "20200101_000000", stored=stored, stop_after=step)
+    counts = load(spark, typed, tables, "20200101_000000", stored=stored).first()
+    assert (counts["inserted"], counts["duplicates"], counts["errors"]) == (2, 2, 0)
+    assert sorted(r.orderid for r in stored_orders(stored, tables).collect()) == [12, 13, 14]
+    assert sorted(r.key_text for r in spark.read.parquet(tables.rejected).collect()) == ["13", "14"]
+    assert spark.read.parquet(tables.audit).count() == 2
 
 
 def test_full_refresh_keeps_only_the_second_batch(spark):
