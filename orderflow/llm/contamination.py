@@ -7,6 +7,7 @@ distance around every hit.  Case, punctuation and spacing do not count."""
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 
@@ -25,9 +26,23 @@ PIECE_CHARACTERS = 12
 ITEMS_PER_PASS = 20_000
 
 
+class _Plain(dict):
+    """Character codes to themselves, or to a space unless they are letters,
+    digits or marks that belong to a letter; filled as characters turn up."""
+
+    def __missing__(self, code: int) -> int:
+        self[code] = code if chr(code).isalnum() or unicodedata.category(chr(code))[0] == "M" else 32
+        return self[code]
+
+
+_PLAIN = _Plain()
+
+
 def normalise(text: str | None) -> str:
-    """Lower-cased words without ASCII punctuation, one space between them."""
-    return " ".join(plain_utf8(text).decode("utf-8", "surrogatepass").split())
+    """Lower-cased words without punctuation, one space between them."""
+    if text is None or text.isascii():
+        return " ".join(plain_utf8(text).decode("ascii").split())
+    return " ".join(text.lower().translate(_PLAIN).split())
 
 
 def allowed_errors(item: str) -> int:
