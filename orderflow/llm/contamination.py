@@ -1,9 +1,11 @@
 """Find benchmark items in documents, also when a few characters changed.
 
 With at most k edits, one of k + 1 pieces of an item must survive unchanged
-(the pigeonhole principle).  An automaton finds the exact pieces of all items
-in one pass over each text, and Myers' bit-parallel algorithm measures the edit
-distance around every hit.  Case, punctuation and spacing do not count."""
+(the pigeonhole principle), and for one such piece the next one, or the first
+after the last, has one edit at most: if every surviving piece came before one
+with two or more, there would be more than k edits in all.  An automaton finds
+the exact pieces of all items in one pass over each text, and where the next
+piece is near, Myers' bit-parallel algorithm measures the edit distance.  Case, punctuation and spacing do not count."""
 
 from __future__ import annotations
 
@@ -19,9 +21,8 @@ from pyspark.sql import functions as F
 from orderflow.llm.batches import plain_utf8
 
 ERROR_SHARE = 0.1
-# Pieces get at least this many characters, so that common phrases do not hit;
-# with fewer pieces, fewer edits are allowed.
-PIECE_CHARACTERS = 12
+# Shorter items cannot be told from ordinary language.
+ITEM_CHARACTERS = 12
 # Items are searched this many at a time, which bounds the automaton.
 ITEMS_PER_PASS = 20_000
 
@@ -46,8 +47,7 @@ def normalise(text: str | None) -> str:
 
 
 def allowed_errors(item: str) -> int:
-    """A share of the item's length, as far as its pieces stay long enough."""
-    return max(0, min(int(len(item) * ERROR_SHARE), len(item) // PIECE_CHARACTERS - 1))
+    return int(len(item) * ERROR_SHARE)
 
 
 def pieces(item: str) -> Iterator[tuple[int, str]]:
@@ -58,6 +58,15 @@ def pieces(item: str) -> Iterator[tuple[int, str]]:
         yield a, item[a:b]
 
 
+def piece_hits(index: int, item: str) -> Iterator[tuple[str, tuple[int, int, int, str, str]]]:
+    """Each piece with the item's index, the piece's offset and length, and the
+    two halves of the next piece (of the first one after the last)."""
+    parts = list(pieces(item))
+    for (offset, piece), (_, after) in zip(parts, parts[1:] + parts[:1]):
+        half = len(after) // 2
+        yield piece, (index, offset, len(piece), after[:half], after[half:])
+
+
 def edit_distance_within(pattern: str, text: str, limit: int) -> tuple[int, int] | None:
     """The smallest edit distance between ``pattern`` and any part of ``text``
     with that part's end, or None above ``limit``.  One integer holds a whole
@@ -92,10 +101,19 @@ def find_items(text: str, automaton: ahocorasick.Automaton, items: list[str]) ->
     found: dict[int, tuple[int, int]] = {}
     tried: set[tuple[int, int]] = set()
     for end, hits in automaton.iter(text):
-        for index, offset, length in hits:
+        for index, offset, length, left, right in hits:
             item = items[index]
-            errors = allowed_errors(item)
-            start = end + 1 - length - offset  # of the whole item, give or take the errors
+            errors, at = allowed_errors(item), end + 1
+            start = at - length - offset  # of the whole item, give or take the errors
+            # One edit leaves half of the next piece as it is, and moves the right half by one at most.
+            if offset + length < len(item):
+                middle = at + len(left)
+                if not text.startswith(left, at) and text.find(right, middle - 1, middle + len(right) + 1) < 0:
+                    continue
+            else:
+                first = text[max(0, start - errors) : max(0, start + len(left) + len(right) + errors + 1)]
+                if left not in first and right not in first:
+                    continue
             # Hits of one occurrence lie within the errors of each other.
             spot = (index, start // (errors + 1))
             if index in found and found[index][0] == 0 or spot in tried:
@@ -117,7 +135,7 @@ def find_contamination(
     normalised text).
 
     Clean documents give no row; null and empty texts are clean.  Items with
-    fewer than PIECE_CHARACTERS normalised characters are too short to tell a
+    fewer than ITEM_CHARACTERS normalised characters are too short to tell a
     leak from ordinary language and are never found.  Repeated rows are
     searched and returned like any other; other columns are ignored."""
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -134,9 +152,9 @@ def _search(source: DataFrame, tests: pa.Table, item_type: str) -> DataFrame:
     id_values, id_type = ids.to_pylist(), ids.type
     pattern_hits: dict[str, list] = {}
     for index, item in enumerate(items):
-        if len(item) >= PIECE_CHARACTERS:
-            for offset, piece in pieces(item):
-                pattern_hits.setdefault(piece, []).append((index, offset, len(piece)))
+        if len(item) >= ITEM_CHARACTERS:
+            for piece, hit in piece_hits(index, item):
+                pattern_hits.setdefault(piece, []).append(hit)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = ahocorasick.Automaton()
