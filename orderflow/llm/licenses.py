@@ -66,8 +66,9 @@ RULES = (
 GAP = 3
 
 _NOT_WORD = re.compile(r"[\W_]+")
-_END = re.compile(r"(?<=[.;:!?])\s+")
-_END_OR_LINE = re.compile(r"(?<=[.;:!?])\s+|\n+")
+_FIRST_WORD = re.compile(r"[\W_]*([^\W_]+)")
+# White space after a sentence, or a line break, which a sentence may go on after.
+_BREAK = re.compile(r"((?<=[.;:!?])\s+|\n\s*)")
 
 
 def normalise(sentence: str) -> str:
@@ -75,7 +76,10 @@ def normalise(sentence: str) -> str:
 
 
 KNOWN = {normalise(sentence): name for name, sentence in SENTENCES.items()}
-_LENGTHS = (min(map(len, KNOWN)), 2 * max(map(len, KNOWN)))
+_FIRST_WORDS = {sentence.split()[0] for sentence in KNOWN}
+# What the lines of a wrapped sentence make together, up to the end of each.
+_BEGINNINGS = {sentence[:at] for sentence in KNOWN for at in range(1, len(sentence) + 1) if sentence[at : at + 1] in ("", " ")}
+_LONGEST_PART = 2 * max(map(len, KNOWN))
 _RULES_BY_FIRST = defaultdict(list)
 for _license, _names in sorted(RULES, key=lambda r: -len(r[1])):
     _RULES_BY_FIRST[_names[0]].append((_license, _names))
@@ -83,15 +87,47 @@ for _license, _names in sorted(RULES, key=lambda r: -len(r[1])):
 
 def known_sentences(text: str) -> list[tuple[int, str]]:
     """(number of the sentence, identifier) of the known sentences of a text.
-    A line break ends a sentence, or is part of one that is wrapped."""
-    found = _lookup(_END_OR_LINE.split(text))
-    wrapped = _lookup(_END.split(text)) if "\n" in text else []
-    return wrapped if len(wrapped) > len(found) else found
 
-
-def _lookup(sentences: list[str]) -> list[tuple[int, str]]:
-    low, high = _LENGTHS
-    return [(i, KNOWN[n]) for i, s in enumerate(sentences) if low <= len(s) <= high and (n := normalise(s)) in KNOWN]
+    A line break may end a sentence or be part of a wrapped one: from each line
+    on, lines are joined as long as they begin a known sentence, and the longest
+    one counts.  Sentences are numbered by their marks and by blank lines."""
+    pieces = _BREAK.split(text)
+    parts, breaks = pieces[::2], pieces[1::2]
+    found, number, at = [], 0, 0
+    while at < len(parts):
+        name, until = _longest_known(parts, breaks, at)
+        if name:
+            found.append((number, name))
+        number += sum(not _may_go_on(parts, breaks, i) for i in range(at, min(until, len(breaks))))
+        at = until
+    return found
+
+
+def _may_go_on(parts: list[str], breaks: list[str], at: int) -> bool:
+    """Whether a sentence may go on after this part: at a single line break."""
+    return parts[at][-1:] not in (*".;:!?",) and breaks[at].count("\n") == 1
+
+
+def _longest_known(parts: list[str], breaks: list[str], first: int) -> tuple[str | None, int]:
+    """The longest known sentence that starts with a part, and the part after
+    it; None and the next part if there is none."""
+    word = _FIRST_WORD.match(parts[first])
+    best = (None, first + 1)
+    if not word or word[1].lower() not in _FIRST_WORDS:
+        return best
+    joined = ""
+    for at in range(first, len(parts)):
+        if len(parts[at]) > _LONGEST_PART:
+            break
+        part = normalise(parts[at])
+        joined = f"{joined} {part}" if joined else part
+        if not part or joined not in _BEGINNINGS:
+            break
+        if joined in KNOWN:
+            best = (KNOWN[joined], at + 1)
+        if at == len(breaks) or not _may_go_on(parts, breaks, at):
+            break
+    return best
 
 
 def find_licenses(text: str | None) -> list[str]:
