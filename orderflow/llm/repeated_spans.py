@@ -5,7 +5,8 @@ hashed.  Hashes that occur more than once mark repeated passages; the first
 occurrence, by document id and position, stays, and sentences covered by any
 later one go.  Sentences also end after some words chosen by their own hash, so
 that a passage copied from the middle of a long sentence is cut the same way
-everywhere after a few words."""
+everywhere after a few words.  In scripts without spaces, characters take the
+place of words."""
 
 from __future__ import annotations
 
@@ -16,32 +17,71 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.batches import hash_words, slices, utf8, words_hash
+from orderflow.llm.batches import BYTE_FACTOR, Polynomial, Words, hash_words, slices, utf8, words_hash
 
-# A run takes as many sentences as it needs to have both.
-RUN_SENTENCES = 3
+# A run takes as many sentences as it needs to have both; two characters of a script without spaces count as a word.
+RUN_SENTENCES = 2
 RUN_WORDS = 16
 # One word in so many ends a sentence without punctuation.
-WORDS_PER_CUT = 8
+WORDS_PER_CUT = 4
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?"]] = True
+# The last three bytes of a word that ends with one of these marks; of the two-byte marks, the last two.
+_WIDE_ENDS = np.array([int.from_bytes(c.encode()) for c in "。！？．｡।॥…።፧។။༎"])
+_ARABIC_ENDS = np.array([int.from_bytes(c.encode()) for c in "؟۔։"])
+# First and last characters of scripts without spaces, by their first two bytes: Thai and Lao, Tibetan, Burmese, Khmer,
+# Chinese and Japanese with their full-width marks, and rare Chinese characters.
+_UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in ("\u0e00\u0eff", "\u0f00\u0fff", "\u1000\u109f", "\u1780\u17ff", "\u3000\u9fff", "\uff00\uff9f", "\U00020000\U0003ffff"):
+    _UNSPACED[int.from_bytes(_first.encode()[:2]) : int.from_bytes(_last.encode()[:2]) + 1] = True
+_bytes_hash = Polynomial(BYTE_FACTOR)
+
+
+def _split_unspaced(words: Words) -> tuple[Words, np.ndarray]:
+    """``words`` with every character of a script without spaces as a word of
+    its own, and the weight of each: 1 for such a character, 2 for a word."""
+    data = words.data
+    lead = np.flatnonzero(data >= 0xE0)
+    lead = lead[_UNSPACED[data[lead].astype(np.int64) << 8 | data[lead + 1]]]
+    if not len(lead):
+        return words, np.full(len(words.starts), 2)
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[words.starts], inside[words.ends] = 1, -1
+    inside = np.cumsum(inside)
+    edges = np.unique(np.concatenate([lead, lead + np.where(data[lead] >= 0xF0, 4, 3)]))
+    edges = edges[(inside[edges] == 1) & (inside[edges - 1] == 1)]
+    starts, ends = np.union1d(words.starts, edges), np.union1d(words.ends, edges)
+    text = np.searchsorted(words.text_starts, starts, side="right") - 1
+    hashes = _bytes_hash.ranges(data.astype(np.uint64) + np.uint64(1), starts, ends)
+    return Words(data, words.text_starts, starts, ends, text, hashes), 2 - np.isin(starts, lead)
+
+
+def _ends_sentence(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    closes = _ENDS[data[ends - 1]]
+    wide = np.flatnonzero(data[ends - 1] >= 0x80)
+    if len(wide):
+        end = ends[wide]
+        two = data[end - 2].astype(np.int64) << 8 | data[end - 1]
+        closes[wide] = np.isin(two, _ARABIC_ENDS) | np.isin(data[end - 3].astype(np.int64) << 16 | two, _WIDE_ENDS)
+    return closes
 
 
 def sentence_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text index, hash, start and end (bytes in the text) of every run."""
-    words = hash_words(texts)
+    words, weight = _split_unspaced(hash_words(texts))
     count = len(words.text)
     if not count:
         return (np.zeros(0, np.int64),) * 4
     line = np.cumsum(words.data == 10)
     last = np.concatenate([words.text[1:] != words.text[:-1], [True]])
-    closes = last | _ENDS[words.data[words.ends - 1]] | (words.hashes % np.uint64(WORDS_PER_CUT) == 0)
+    closes = last | _ends_sentence(words.data, words.ends) | (words.hashes % np.uint64(WORDS_PER_CUT) == 0)
     closes[:-1] |= line[words.starts[1:]] != line[words.starts[:-1]]
     ends = np.flatnonzero(closes) + 1  # of sentences, in words
     starts = np.concatenate([[0], ends[:-1]])
     text = words.text[starts]
-    enough = np.searchsorted(ends, starts + RUN_WORDS)
+    length = np.concatenate([[0], np.cumsum(weight)])
+    enough = np.searchsorted(length[ends], length[starts] + 2 * RUN_WORDS)
     until = np.maximum(np.arange(len(starts)) + RUN_SENTENCES - 1, enough)
     whole = until < len(ends)
     whole[whole] = text[until[whole]] == text[whole]
