@@ -55,8 +55,13 @@ class LanguageModel:
         known = self.words.get(word)
         if known is not None:
             return known
-        parts = [self._gram_scores(g) for g in _grams(word[:64], LONGEST)] or [self._gram_scores(f" {word} ")]
-        return sum(parts) / len(parts) + BACKOFF
+        total, padded = np.zeros(len(self.languages)), f" {word} "
+        count = max(1, len(padded) - LONGEST + 1)
+        for i in range(count):
+            if len(self._guessed) > MEMORY:  # a text without spaces is one long word
+                self._guessed.clear()
+            total += self._gram_scores(padded[i : i + LONGEST])
+        return total / count + BACKOFF
 
     def _gram_scores(self, gram: str) -> np.ndarray:
         known = self.grams.get(gram)
