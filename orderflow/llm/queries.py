@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import (
+    clusters,
     contamination,
     language_id,
     licenses,
@@ -13,7 +14,9 @@ from orderflow.llm import (
     near_duplicates,
     personal_data,
     quality,
+    repeated_lines,
     repeated_spans,
+    target_sampling,
     toxicity,
     url_rules,
 )
@@ -94,3 +97,22 @@ def license_statements(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_duplicates.duplicate_classes(read_table(spark, base, "documents")).select("doc_id", "class_id", "class_size")
+
+
+def shared_line_removal(spark: SparkSession, base: str) -> DataFrame:
+    """How many lines each document loses because many others hold them, and a
+    digest of the text that is left."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    kept = repeated_lines.keep_lines(docs, repeated_lines.repeated_line_bitmaps(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every embedding and how close its vectors lie."""
+    return clusters.cluster_vectors(read_table(spark, base, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents drawn for their likeness to the benchmark's texts."""
+    drawn = target_sampling.draw_like_target(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
