@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.llm.staged import stored
+
 
 def component_labels(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``label``, the smallest node of its component, for every
@@ -20,7 +22,7 @@ def component_labels(edges: DataFrame, left: str, right: str) -> DataFrame:
         larger = _with_smallest(_each(pairs, ("low", "high"), ("high", "low")).toDF("node", "neighbour"))
         linked = larger.filter("neighbour > node").select(F.col("neighbour").alias("node"), F.col("smallest").alias("neighbour"))
         smaller = _with_smallest(linked)
-        pairs = _each(smaller, ("smallest", "neighbour"), ("smallest", "node")).toDF("low", "high").filter("low != high").distinct().checkpoint()
+        pairs = stored(_each(smaller, ("smallest", "neighbour"), ("smallest", "node")).toDF("low", "high").filter("low != high").distinct())
     centres = pairs.select("low").distinct().select(F.col("low").alias("node"), F.col("low").alias("label"))
     return pairs.select(F.col("high").alias("node"), F.col("low").alias("label")).union(centres)
 

@@ -1,11 +1,13 @@
-"""Keep the disk use of jobs with many intermediate tables low."""
+"""Intermediate tables of jobs that take many steps."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from orderflow.session import new_output_folder
 
 REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,3 +25,14 @@ def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(REMOVE_SHUFFLE_FILES, before)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as a table in the shared folder.
+
+    A checkpoint keeps the size that Spark guessed before it ran; in a loop of
+    joins these guesses multiply until planning takes longer than the work.
+    Of a table, Spark knows the true size."""
+    folder = new_output_folder(rows.sparkSession, "stored")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
