@@ -10,7 +10,7 @@ place of words."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.batches import BYTE_FACTOR, Polynomial, Words, hash_words, slices, utf8, words_hash
+from orderflow.llm.staged import stored
 
 # A run takes as many sentences as it needs to have both; two characters of a script without spaces count as a word.
 RUN_SENTENCES = 2
 RUN_WORDS = 16
 # One word in so many ends a sentence without punctuation.
 WORDS_PER_CUT = 4
+# Bits of the table that tells most runs without a second copy from the others (32 MB).
+TABLE_BITS = 1 << 28
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?"]] = True
@@ -90,23 +93,42 @@ def sentence_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return text, words_hash.ranges(words.hashes, starts, ends), words.starts[starts] - offset, words.ends[ends - 1] - offset
 
 
-def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [utf8(t) for t in batch.column("text").to_pylist()]
-        for a, b in slices(texts):
-            text, hashes, starts, ends = sentence_runs(texts[a:b])
-            # Runs are in text order, so a stable sort puts each text's first copy ahead of the others.
-            order = np.lexsort((hashes, text))
-            again = np.zeros(len(text), bool)
-            again[order[1:]] = (text[order[1:]] == text[order[:-1]]) & (hashes[order[1:]] == hashes[order[:-1]])
-            rows = pa.array(a + text)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id").take(rows), batch.column("version").take(rows), pa.array(hashes.view(np.int64)),
-                    pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32)), pa.array(again),
-                ],
-                names=["id", "version", "run", "start", "end", "again"],
-            )
+def _run_rows(table: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for every run, or for those whose bit in ``table`` is set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [utf8(t) for t in batch.column("text").to_pylist()]
+            for a, b in slices(texts):
+                text, hashes, starts, ends = sentence_runs(texts[a:b])
+                if table is not None:
+                    bit = hashes % np.uint64(TABLE_BITS)
+                    known = np.flatnonzero(table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+                    text, hashes, starts, ends = text[known], hashes[known], starts[known], ends[known]
+                # Runs are in text order, so a stable sort puts each text's first copy ahead of the others.
+                order = np.lexsort((hashes, text))
+                again = np.zeros(len(text), bool)
+                again[order[1:]] = (text[order[1:]] == text[order[:-1]]) & (hashes[order[1:]] == hashes[order[:-1]])
+                rows = pa.array(a + text)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("id").take(rows), batch.column("version").take(rows), pa.array(hashes.view(np.int64)),
+                        pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32)), pa.array(again),
+                    ],
+                    names=["id", "version", "run", "start", "end", "again"],
+                )
+
+    return run
+
+
+def _bit_table(runs: DataFrame) -> np.ndarray:
+    """A table of TABLE_BITS bits, as 64-bit words, with those of all ``runs``
+    set.  Its size is fixed; the more runs, the more others it lets through."""
+    bit = F.pmod("run", F.lit(TABLE_BITS))
+    words = runs.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(run, {TABLE_BITS}) & 63 as int))")).alias("bits")).toArrow()
+    table = np.zeros(TABLE_BITS // 64, np.uint64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return table
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,13 +173,15 @@ def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.col(doc_id).alias("id"), F.col(text).alias("text"), F.hash(text).alias("version")
     ).filter("id is not null and text is not null")
     id_type = source.schema["id"].dataType.simpleString()
-    runs = source.mapInArrow(_run_rows, f"id {id_type}, version int, run bigint, start int, end int, again boolean")
+    columns = f"id {id_type}, version int, run bigint, start int, end int, again boolean"
+    repeated = stored(
+        source.mapInArrow(_run_rows(), columns).groupBy("run").agg(F.count("*").alias("copies"), F.min("id").alias("first_id")).filter("copies > 1")
+    )
+    # Few runs repeat, so most need not be shuffled again; the join drops what the table lets through.
+    runs = source.mapInArrow(_run_rows(_bit_table(repeated)), columns)
     # The join key is another form of the grouping key: the join then deals
     # out both sides itself and can split a passage with very many copies.
-    repeated = (
-        runs.groupBy("run").agg(F.count("*").alias("copies"), F.min("id").alias("first_id")).filter("copies > 1")
-        .select(F.bitwise_not("run").alias("key"), "first_id")
-    )
+    repeated = repeated.select(F.bitwise_not("run").alias("key"), "first_id")
     spans = (
         runs.withColumn("key", F.bitwise_not("run")).join(repeated, "key")
         .filter("id != first_id or again")
