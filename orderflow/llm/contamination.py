@@ -182,7 +182,8 @@ def _search(source: DataFrame, tests: pa.Table, item_type: str) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item.  Rows without
-    an id are judged by whether any such row does."""
-    leaks = find_contamination(docs, benchmark, doc_id, text).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, F.col(doc_id).eqNullSafe(F.col("_leak")), "left_anti")
+    """``docs`` without the documents that hold a benchmark item.  Rows are
+    judged by their own text, also if they share an id or have none."""
+    keyed = docs.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash")).alias("doc_id"), F.col(text).alias("text"))
+    leaks = find_contamination(keyed, benchmark).select("doc_id.id", "doc_id.hash").distinct()
+    return docs.join(leaks, docs[doc_id].eqNullSafe(leaks["id"]) & (F.xxhash64(docs[text]) == leaks["hash"]), "left_anti")

@@ -7,6 +7,7 @@ they are unknown the 3-grams in them, and so on down to single letters."""
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.batches import add_columns
+from orderflow.operators.joins import broadcast_if_small
 
 LONGEST = 4
 # Bounds of the training sample and the model: texts per language (those with
@@ -27,7 +29,9 @@ BACKOFF = np.log(0.4)
 # Scored words and n-grams that a worker remembers before it starts over.
 MEMORY = 400_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Fractions, superscripts and number signs of other scripts are word characters, but no letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x80, sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -135,7 +139,8 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     driver holds."""
     source = docs.select(F.xxhash64(doc_id).alias("order"), F.col(text).alias("text"), F.col(lang).alias("lang")).filter("lang is not null and text is not null")
     shares = source.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share"))
-    chosen = source.join(shares, "lang").filter(F.col("order") / F.lit(2.0**64) + 0.5 < F.col("share"))
+    # Languages are few, so texts are sampled where they are read.
+    chosen = source.join(broadcast_if_small(shares), "lang").filter(F.col("order") / F.lit(2.0**64) + 0.5 < F.col("share"))
     texts: dict[str, list[str]] = {}
     for row in chosen.select("lang", "text").toArrow().to_pylist():
         texts.setdefault(row["lang"], []).append(row["text"])

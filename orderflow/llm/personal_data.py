@@ -133,6 +133,8 @@ def training_rows(seed: int = 7) -> list[Row]:
 LABELS = 1 + 2 * len(KINDS)
 FEATURES = 1 << 12
 _WORD = re.compile(r"\S+")
+# These end a run, so that the items of a list are found one by one.
+_LIST_MARKS = re.compile("[,;\n]")
 _EDGE = "\"'`,;:!?.<>{}"
 
 
@@ -166,9 +168,8 @@ def _runs(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[int]]]]:
     # Only the surroundings of digits and at-signs can matter.
     for start, end in _busy_words(text):
         word = text[start:end]
-        if run and text[run[-1][1] : start].strip(_EDGE + " ") == "" and "\n" not in text[run[-1][1] : start]:
-            pass
-        elif run:
+        between = text[run[-1][1] : start] if run else ""
+        if run and (between.strip(_EDGE + " ") or _LIST_MARKS.search(between)):
             yield run, context
             run, context = [], []
         if not run:
@@ -290,8 +291,8 @@ def train(rows: list[Row]) -> ChainModel:
     return ChainModel().fit(runs)
 
 
-# Runs of more words than this are cut: tables of numbers can be very long.
-LONGEST_RUN = 64
+# Words decoded at a time; a longer run is decoded on its own.
+BATCH_WORDS = 1 << 18
 
 
 def find_spans(texts: list[str | None], model: ChainModel) -> list[list[tuple[int, int, int, bool]]]:
@@ -304,10 +305,11 @@ def find_spans(texts: list[str | None], model: ChainModel) -> list[list[tuple[in
             continue
         results.append([(*s, True) for s in pattern_spans(text)])
         for words, features in _runs(text):
-            runs += [(features[a : a + LONGEST_RUN], words[a : a + LONGEST_RUN], i) for a in range(0, len(words), LONGEST_RUN)]
+            runs.append((features, words, i))
     for group in _by_length(runs):
-        for first in range(0, len(group), 4096):
-            part = group[first : first + 4096]
+        size = max(1, min(4096, BATCH_WORDS // len(group[0][0])))
+        for first in range(0, len(group), size):
+            part = group[first : first + size]
             for (_, words, i), labels in zip(part, model.decode(np.array([r[0] for r in part]))):
                 if labels.any():
                     results[i] += _new_spans(texts[i], results[i], words, labels)
@@ -369,4 +371,4 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
             out.append(value if not parts else "".join(parts) + value[at:])
         return (out,)
 
-    return add_columns(docs, text, {"_masked": "string"}, masked).withColumn(text, F.col("_masked")).select(*docs.columns)
+    return add_columns(docs, text, {text: "string"}, masked).select(*[F.col(f"`{c}`") for c in docs.columns])
