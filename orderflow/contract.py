@@ -7,7 +7,7 @@ feed with another shape only needs another ``Contract``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -34,6 +34,10 @@ class Contract:
     # Values that count as "no data" once stripped of surrounding white space
     # and lower-cased.
     placeholders: tuple[str, ...] = ("", "nan", "none")
+    # Keys are a sign and digits only: '7.0' is no key.
+    plain_keys: bool = False
+    # Blank text is an empty value instead of a missing one.
+    keep_blanks: bool = False
     # Dimensions offered by the profit reports.
     report_dimensions: tuple[str, ...] = field(default=())
 
@@ -92,6 +96,9 @@ ORDER_CONTRACT = Contract(
     report_dimensions=("Channel", "Manufacturer", "Region", "City", "Country"),
 )
 
+# The rules of the loader that this one replaces.
+FORMER_RULES = replace(ORDER_CONTRACT, placeholders=(), plain_keys=True, keep_blanks=True)
+
 # Bookkeeping columns carried next to the contract columns.
 FILE_ID = "file_id"
 LINE_NO = "line_no"

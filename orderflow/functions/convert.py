@@ -14,18 +14,20 @@ from orderflow.functions.text import raw_pattern
 
 # Optional sign and digits, optionally a dot followed by zeros only.
 KEY_PATTERN = r"^([+-]?[0-9]+)(\.0*)?\z"
-# Optional sign, digits, optionally a dot and more digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+PLAIN_KEY_PATTERN = r"^[+-]?[0-9]+\z"
+# Optional sign and digits with a dot anywhere: 12, 12.5, 12. and .5, but no lone dot.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # One- or two-digit month and day, four-digit year.
 DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "M/d/yyyy"
 
 
-def to_key(e: str) -> str:
-    """Order key text to a 32-bit integer; '007' and '7.0' give 7.
+def to_key(e: str, plain: bool = False) -> str:
+    """Order key text to a 32-bit integer; '007' and '7.0' give 7.  With
+    ``plain``, only digits after the sign are a key, so '7.0' is none.
 
     Once the pattern matched, the integer part is the text before the dot."""
-    return f"CASE WHEN {e} RLIKE {raw_pattern(KEY_PATTERN)} THEN try_cast(substring_index({e}, '.', 1) AS INT) END"
+    return f"CASE WHEN {e} RLIKE {raw_pattern(PLAIN_KEY_PATTERN if plain else KEY_PATTERN)} THEN try_cast(substring_index({e}, '.', 1) AS INT) END"
 
 
 def to_decimal(e: str, precision: int, scale: int) -> str:
@@ -50,12 +52,12 @@ def to_date(e: str) -> str:
     return f"CASE WHEN {e} RLIKE {raw_pattern(DATE_PATTERN)} THEN try_to_date({e}, '{DATE_FORMAT}') END"
 
 
-def convert(kind: str, e: str, dtype: T.DataType) -> str:
+def convert(kind: str, e: str, dtype: T.DataType, plain_keys: bool = False) -> str:
     """Dispatch on the contract's field kind."""
     from orderflow import contract as k
 
     if kind == k.KEY:
-        return to_key(e)
+        return to_key(e, plain_keys)
     if kind == k.DATE:
         return to_date(e)
     if kind == k.MONEY:

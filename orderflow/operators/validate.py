@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from orderflow import contract as k
 from orderflow.contract import ORDER_CONTRACT, REASON, Contract
 from orderflow.functions.convert import convert
-from orderflow.functions.text import blank_to_null, code_points, is_placeholder, ref, sql_text
+from orderflow.functions.text import blank_to_null, code_points, is_placeholder, ref, sql_text, trim_spaces
 
 KEY_TEXT = "key_text"
 MISSING = "_missing"
@@ -84,18 +84,19 @@ def type_feed(df: DataFrame, contract: Contract = ORDER_CONTRACT, keep_clean_tex
     has_missing = MISSING in columns
     contract_cols = set(contract.columns)
     passthrough = [ref(c) for c in columns if c not in contract_cols and c != MISSING]
+    clean = trim_spaces if contract.keep_blanks else blank_to_null
     cleaned = df.selectExpr(
         *passthrough,
         *([ref(MISSING)] if has_missing else []),
         *[
-            f"{blank_to_null(ref(f.name)) if f.name in columns else 'CAST(NULL AS STRING)'} AS {ref(clean_name(f.name))}"
+            f"{clean(ref(f.name)) if f.name in columns else 'CAST(NULL AS STRING)'} AS {ref(clean_name(f.name))}"
             for f in contract.fields
         ],
     )
     typed = cleaned.selectExpr(
         "*",
         *[
-            f"CAST({convert(f.kind, ref(clean_name(f.name)), f.dtype)} AS {f.dtype.simpleString()}) AS {ref(f.name)}"
+            f"CAST({convert(f.kind, ref(clean_name(f.name)), f.dtype, contract.plain_keys)} AS {f.dtype.simpleString()}) AS {ref(f.name)}"
             for f in contract.fields
         ],
     )

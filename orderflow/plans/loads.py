@@ -20,7 +20,7 @@ from orderflow.operators.validate import type_feed
 from orderflow.plans.common import typed_arrivals
 from orderflow.plans.load_jobs import LoadTables, load, stored_orders
 from orderflow.session import new_output_folder, prepare, run_id_of
-from orderflow.sources import csv_lines, sinks
+from orderflow.sources import csv_files, csv_lines, sinks
 from orderflow.sources.tables import read_feed_files, read_feed_lines, read_order_history
 
 C = ORDER_CONTRACT
@@ -29,7 +29,11 @@ KEY = C.key
 
 def feed_run_id(spark: SparkSession, base: str) -> str:
     """A run id (yyyyMMdd_HHmmss) taken from the latest file arrival."""
-    latest = read_feed_files(spark, base).agg(F.date_format(F.max("received_at"), "yyyyMMdd_HHmmss")).first()[0]
+    return _run_id(read_feed_files(spark, base))
+
+
+def _run_id(files: DataFrame) -> str:
+    latest = files.agg(F.date_format(F.max("received_at"), "yyyyMMdd_HHmmss")).first()[0]
     return latest or "19700101_000000"
 
 
@@ -192,20 +196,29 @@ def audit_sink(spark: SparkSession, base: str, run_id: str | None = None) -> Dat
     return sinks.read_run(spark, tables.audit, run, sinks.AUDIT_SCHEMA).select(sinks.RUN_ID, FILE_ID, LINE_NO, "message")
 
 
-def load_raw_csv_files(spark: SparkSession, base: str) -> DataFrame:
-    """Load raw CSV files: bind columns by header name, type, validate and
-    route them as the tolerant load does; every data line's outcome."""
+def _load_lines(spark: SparkSession, lines: DataFrame, files: DataFrame, job: str, source: str) -> DataFrame:
+    """Load CSV lines: bind columns by header name, type, validate and route
+    them as the tolerant load does; every data line's values and outcome."""
     prepare(spark)
-    lines = read_feed_lines(spark, base)
-    rows = csv_lines.contract_rows(lines)
-    typed = type_feed(with_arrival(rows, read_feed_files(spark, base)))
-    tables = _tables(spark, "load_raw_csv_files")
-    load(spark, typed, tables, feed_run_id(spark, base), variant="csv", input_path=base)
+    typed = type_feed(with_arrival(csv_lines.contract_rows(lines), files))
+    tables = _tables(spark, job)
+    load(spark, typed, tables, _run_id(files), variant="csv", input_path=source)
     accepted = spark.read.parquet(tables.accepted).select(
-        FILE_ID, LINE_NO, KEY, F.lit(INSERTED).alias(STATUS), F.lit(None).cast("string").alias(REASON)
+        FILE_ID, LINE_NO, *C.columns, F.lit(INSERTED).alias(STATUS), F.lit(None).cast("string").alias(REASON)
     )
-    rejected = spark.read.parquet(tables.rejected).select(FILE_ID, LINE_NO, KEY, STATUS, REASON)
-    return accepted.unionByName(rejected)
+    return accepted.unionByName(spark.read.parquet(tables.rejected).select(*accepted.columns))
+
+
+def load_raw_csv_files(spark: SparkSession, base: str) -> DataFrame:
+    """Load CSV files that were delivered as a table of lines."""
+    rows = _load_lines(spark, read_feed_lines(spark, base), read_feed_files(spark, base), "load_raw_csv_files", base)
+    return rows.select(FILE_ID, LINE_NO, KEY, STATUS, REASON)
+
+
+def load_csv_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """Load delivered CSV files of any layouts from ``folder`` (see
+    ``csv_files.read_csv_lines``); ``files`` tells when each one arrived."""
+    return _load_lines(spark, csv_files.read_csv_lines(spark, folder), files, "load_csv_files", folder)
 
 
 # Expected-result SQL (DuckDB dialect) stating what each job returns.

@@ -28,13 +28,13 @@ typed AS (
       THEN TRY_CAST(regexp_extract(OrderID, '^([+-]?[0-9]+)', 1) AS INTEGER) END AS t_OrderID,
     CASE WHEN regexp_matches(OrderDate, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
       THEN CAST(try_strptime(OrderDate, '%m/%d/%Y') AS DATE) END AS t_OrderDate,
-    CASE WHEN regexp_matches(UnitCost, '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(UnitCost AS DECIMAL(18,8)) END AS t_UnitCost,
-    CASE WHEN regexp_matches(Price, '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(Price AS DECIMAL(12,2)) END AS t_Price,
-    CASE WHEN regexp_matches(OrderQty, '^[+-]?[0-9]+(\.[0-9]+)?$')
+    CASE WHEN regexp_matches(UnitCost, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN TRY_CAST(UnitCost AS DECIMAL(18,8)) END AS t_UnitCost,
+    CASE WHEN regexp_matches(Price, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN TRY_CAST(Price AS DECIMAL(12,2)) END AS t_Price,
+    CASE WHEN regexp_matches(OrderQty, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$')
       THEN TRY_CAST(TRY_CAST(OrderQty AS DECIMAL(38,0)) AS INTEGER) END AS t_OrderQty,
-    CASE WHEN regexp_matches(CostOfSales, '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(CostOfSales AS DECIMAL(18,8)) END AS t_CostOfSales,
-    CASE WHEN regexp_matches(Sales, '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(Sales AS DECIMAL(14,2)) END AS t_Sales,
-    CASE WHEN regexp_matches(Profit, '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(Profit AS DECIMAL(18,8)) END AS t_Profit
+    CASE WHEN regexp_matches(CostOfSales, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN TRY_CAST(CostOfSales AS DECIMAL(18,8)) END AS t_CostOfSales,
+    CASE WHEN regexp_matches(Sales, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN TRY_CAST(Sales AS DECIMAL(14,2)) END AS t_Sales,
+    CASE WHEN regexp_matches(Profit, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN TRY_CAST(Profit AS DECIMAL(18,8)) END AS t_Profit
   FROM cleaned
 ),
 stripped AS (

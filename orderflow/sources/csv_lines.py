@@ -1,13 +1,12 @@
 """Parse CSV files delivered as text lines (one row per line).
 
 Each file is identified by ``file_id``; its line 1 is the header.  Lines are
-split into fields with one regular expression (a comma separates fields
-only when it is followed by an even number of double quotes, i.e. it is not
-inside a quoted field), then quoted fields lose their enclosing quotes and
+split into fields in one pass by a regular expression that takes quoted parts
+whole, commas included, then quoted fields lose their enclosing quotes and
 doubled quotes become one.  Empty fields, quoted or not, are NULL.  Lines never hold line
 breaks, so no record spans two rows.
 
-All of it is built-in SQL (``split`` and the ``transform`` higher-order
+All of it is built-in SQL (``regexp_extract_all`` and the ``transform`` higher-order
 function), so parsing runs inside generated code on the executors.  The
 header of each file is joined to its data lines; headers are one row per
 file and are broadcast when their count is small.
@@ -23,21 +22,32 @@ from orderflow.functions.text import EDGE_WHITE_SPACE, raw_pattern, sql_text
 from orderflow.operators.joins import broadcast_if_small
 from orderflow.sources.tables import SOURCE_ROW
 
-# A comma outside double quotes: followed by an even number of quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: unquoted text and quoted parts.  The last
+# quote of a line may be missing.  Nothing is read twice.
+FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 HEADER_LINE = 1
 
 
 def fields_expr(line: str) -> str:
     """SQL expression: the fields of a CSV line as array<string>."""
     return (
-        f"transform(split({line}, {raw_pattern(FIELD_SEPARATOR)}, -1), f -> nullif("
+        f"transform(regexp_extract_all(concat(',', {line}), {raw_pattern(FIELD)}, 1), f -> nullif("
         "CASE WHEN char_length(f) >= 2 AND startswith(f, '\"') AND endswith(f, '\"') "
         "THEN replace(substring(f, 2, char_length(f) - 2), '\"\"', '\"') "
         "ELSE f END, ''))"
     )
 
 
+def _stripped(names: str) -> str:
+    return f"transform({names}, f -> regexp_replace(f, {raw_pattern(EDGE_WHITE_SPACE)}, ''))"
+
+
+def stripped_names(line: str) -> str:
+    """SQL expression: the column names in a header line, without surrounding
+    white space."""
+    return _stripped(f"transform({fields_expr(line)}, f -> coalesce(f, ''))")
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``raw_names`` as written and ``names`` stripped of
     surrounding white space (case kept).  A file without a header line fails
@@ -46,13 +56,16 @@ def headers(lines: DataFrame) -> DataFrame:
         f"CASE WHEN _first > {HEADER_LINE} "
         f"THEN raise_error(concat('file ', CAST({FILE_ID} AS STRING), ' has no header line')) ELSE true END"
     )
+    # The condition is repeated inside the names, so that checks of them never
+    # see another line, wherever the optimizer moves these checks.
+    header = f"CASE WHEN {LINE_NO} = {HEADER_LINE} THEN line END"
     return lines.where(F.col(LINE_NO) == HEADER_LINE).join(files.select(FILE_ID), FILE_ID).selectExpr(
         FILE_ID,
-        f"transform({fields_expr('line')}, f -> coalesce(f, '')) AS raw_names",
+        f"transform({fields_expr(header)}, f -> coalesce(f, '')) AS raw_names",
     ).selectExpr(
         FILE_ID,
         "raw_names",
-        f"transform(raw_names, f -> regexp_replace(f, {raw_pattern(EDGE_WHITE_SPACE)}, '')) AS names",
+        f"{_stripped('raw_names')} AS names",
     )
 
 

@@ -65,6 +65,10 @@ class StreamTables:
     def counts(self) -> str:
         return f"{self.root}/counts"
 
+    @property
+    def file_counts(self) -> str:
+        return f"{self.root}/file_counts"
+
     @property
     def region_profit(self) -> str:
         return f"{self.root}/region_profit"
@@ -129,6 +133,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: D
     _replace_batch(sinks.rejected_rows(staged), tables.rejected, batch_id)
     _replace_batch(sinks.audit_rows(staged, run_id).drop(sinks.RUN_ID), f"{tables.audit}/{sinks.RUN_ID}={run_id}", batch_id)
     _replace_batch(staged.agg(*outcome_counts(F.col(STATUS))), tables.counts, batch_id)
+    _replace_batch(staged.groupBy(FILE_ID).agg(*outcome_counts(F.col(STATUS))), tables.file_counts, batch_id)
     inserted = staged.where(F.col(STATUS) == "inserted")
     _replace_batch(
         inserted.groupBy("Region").agg(F.count(F.lit(1)).alias("orders"), F.sum("Profit").alias("TotalProfit")),
@@ -169,6 +174,14 @@ def outcome_totals(spark: SparkSession, tables: StreamTables) -> DataFrame:
     )
 
 
+def outcomes_by_file(spark: SparkSession, tables: StreamTables, files: DataFrame) -> DataFrame:
+    """Outcome counts of every file loaded so far, with its name and arrival.
+    A file belongs to one batch, so a late one changes no other's counts."""
+    counts = ["rows", "inserted", "duplicates", "errors"]
+    totals = spark.read.parquet(tables.file_counts).groupBy(FILE_ID).agg(*[F.sum(c).alias(c) for c in counts])
+    return totals.join(files.select(FILE_ID, "file_name", "received_at"), FILE_ID, "left").select(FILE_ID, "file_name", "received_at", *counts)
+
+
 def audit_lines(spark: SparkSession, tables: StreamTables, run_id: str) -> DataFrame:
     return sinks.read_run(spark, tables.audit, run_id, sinks.AUDIT_SCHEMA).select(sinks.RUN_ID, FILE_ID, LINE_NO, "message")
 

@@ -63,7 +63,7 @@ def test_keys(spark, text, expected):
 @pytest.mark.parametrize(
     "text,expected",
     [("1.005", Decimal("1.01")), ("-1.005", Decimal("-1.01")), ("9999999999.995", None), ("nan", None),
-     ("inf", None), ("1_000", None), ("$12.99", None), (".5", None), ("12.99.1", None), ("1e3", None)],
+     ("inf", None), ("1_000", None), ("$12.99", None), (".5", Decimal("0.50")), ("12.99.1", None), ("1e3", None)],
 )
 def test_price(spark, text, expected):
     r = typed_one(spark, Price=text)
@@ -238,3 +238,10 @@ def test_large_rankings_are_numbered_like_small_ones(spark):
     finally:
         reports_module.SINGLE_TASK_RANKING_BYTES = before
     assert small == spread and [r[0] for r in small] == list(range(1, len(small) + 1))
+
+
+@pytest.mark.parametrize("text,money,quantity", [(".0", 0, 0), (".5", Decimal("0.5"), 1), ("5.", 5, 5), (".", None, None), ("-.5", Decimal("-0.5"), -1), ("+", None, None)])
+def test_dots_at_either_end(spark, text, money, quantity):
+    r = typed_one(spark, Price=text, OrderQty=text)
+    assert (r["Price"], r["OrderQty"]) == (money, quantity)
+    assert r["reason"] == (None if money is not None else "bad_number:Price")
