@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.batches import BYTE_FACTOR, Polynomial, Words, hash_words, slices, utf8, words_hash
+from orderflow.llm.bit_table import bit_table, may_hold
 from orderflow.llm.staged import stored
 
 # A run takes as many sentences as it needs to have both; two characters of a script without spaces count as a word.
@@ -25,8 +26,6 @@ RUN_SENTENCES = 2
 RUN_WORDS = 16
 # One word in so many ends a sentence without punctuation.
 WORDS_PER_CUT = 4
-# Bits of the table that tells most runs without a second copy from the others (32 MB).
-TABLE_BITS = 1 << 28
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?"]] = True
@@ -102,8 +101,7 @@ def _run_rows(table: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBa
             for a, b in slices(texts):
                 text, hashes, starts, ends = sentence_runs(texts[a:b])
                 if table is not None:
-                    bit = hashes % np.uint64(TABLE_BITS)
-                    known = np.flatnonzero(table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+                    known = may_hold(table, hashes)
                     text, hashes, starts, ends = text[known], hashes[known], starts[known], ends[known]
                 # Runs are in text order, so a stable sort puts each text's first copy ahead of the others.
                 order = np.lexsort((hashes, text))
@@ -121,16 +119,6 @@ def _run_rows(table: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBa
     return run
 
 
-def _bit_table(runs: DataFrame) -> np.ndarray:
-    """A table of TABLE_BITS bits, as 64-bit words, with those of all ``runs``
-    set.  Its size is fixed; the more runs, the more others it lets through."""
-    bit = F.pmod("run", F.lit(TABLE_BITS))
-    words = runs.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(run, {TABLE_BITS}) & 63 as int))")).alias("bits")).toArrow()
-    table = np.zeros(TABLE_BITS // 64, np.uint64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return table
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split each text into what stays and the passages that go."""
     for batch in batches:
@@ -178,7 +166,7 @@ def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         source.mapInArrow(_run_rows(), columns).groupBy("run").agg(F.count("*").alias("copies"), F.min("id").alias("first_id")).filter("copies > 1")
     )
     # Few runs repeat, so most need not be shuffled again; the join drops what the table lets through.
-    runs = source.mapInArrow(_run_rows(_bit_table(repeated)), columns)
+    runs = source.mapInArrow(_run_rows(bit_table(repeated, F.col("run"))), columns)
     # The join key is another form of the grouping key: the join then deals
     # out both sides itself and can split a passage with very many copies.
     repeated = repeated.select(F.bitwise_not("run").alias("key"), "first_id")
