@@ -5,11 +5,12 @@ Parquet order files (text columns plus ``file_id``), which records in its
 checkpoint which files each micro-batch read.  Every micro-batch runs
 through ``foreachBatch``:
 
-1. type the batch and attach arrival order from the file table;
+1. type the batch and attach arrival order from the file table, and write the
+   typed rows once to the batch's staging folder;
 2. route it against the keys accepted by all earlier batches (a key seen
    before makes every later valid row a duplicate; no key is ever
    forgotten);
-3. write the routed rows once to a staging folder for the batch;
+3. write the routed rows once to the same folder;
 4. replace the batch's partition (``_batch=<id>``) of the accepted,
    rejected, audit, outcome-count and profit tables.
 
@@ -86,13 +87,23 @@ class StreamTables:
 NO_AGE_LIMIT = "36500d"
 
 
-def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+# A micro-batch costs seconds however little it holds, and reads all stored keys.
+BATCH_BYTES = 128 * 1024 * 1024
+
+
+def read_landing(
+    spark: SparkSession, landing: str, max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Stream the order files of ``landing`` in arrival (modification time)
-    order, carrying each row's physical position."""
+    order, carrying each row's physical position.
+
+    With ``max_bytes_per_trigger`` a micro-batch takes as many waiting files as
+    fit that size, so a backlog of many small files needs few batches."""
     schema = feed_schema(C)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_bytes_per_trigger is None else ("maxBytesPerTrigger", max_bytes_per_trigger)
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .option("maxFileAge", NO_AGE_LIMIT)
         .parquet(landing)
         .select(
@@ -112,7 +123,11 @@ def _replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: DataFrame, tables: StreamTables, run_id: str) -> None:
     """Route one micro-batch and replace its partitions of every table."""
     prepare(spark)
+    staging = tables.staging(batch_id)
+    # Routing reads the typed rows several times; typing costs far more than reading.
     typed = type_feed(with_arrival(batch, files))
+    typed.write.mode("overwrite").parquet(f"{staging}/typed")
+    typed = spark.read.schema(typed.schema).parquet(f"{staging}/typed")
     stored = None
     if sinks.table_exists(spark, tables.accepted):
         # Only keys this batch carries can conflict: filter the stored keys
@@ -126,9 +141,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: D
             .join(batch_keys, C.key, "left_semi")
         )
     routed = route(typed, stored_keys=stored).select(FILE_ID, LINE_NO, "key_text", *C.columns, "reason", STATUS)
-    staging = tables.staging(batch_id)
-    routed.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(routed.schema).parquet(staging)
+    routed.write.mode("overwrite").parquet(f"{staging}/routed")
+    staged = spark.read.schema(routed.schema).parquet(f"{staging}/routed")
     _replace_batch(sinks.accepted_rows(staged), tables.accepted, batch_id)
     _replace_batch(sinks.rejected_rows(staged), tables.rejected, batch_id)
     _replace_batch(sinks.audit_rows(staged, run_id).drop(sinks.RUN_ID), f"{tables.audit}/{sinks.RUN_ID}={run_id}", batch_id)

@@ -109,3 +109,16 @@ def test_stream_loads_very_late_files_and_batches_without_accepted_rows(spark, t
         load_stream.start_load_stream(spark, load_stream.read_landing(spark, str(landing)), files, tables, "r").awaitTermination()
     totals = load_stream.outcome_totals(spark, tables).first()
     assert (totals["inserted"], totals["errors"]) == (1, 1)
+
+
+def test_stream_takes_many_small_files_in_few_batches(spark, tmp_path):
+    landing, tables = tmp_path / "landing", load_stream.StreamTables(str(tmp_path / "out"))
+    files = spark.createDataFrame([(n, None) for n in range(6)], "file_id long, received_at timestamp")
+    for file_id in range(6):
+        feed(spark, {}, file_id=file_id).coalesce(1).write.mode("append").parquet(str(landing))
+    size = max(f.stat().st_size for f in landing.glob("part-*.parquet"))
+    source = load_stream.read_landing(spark, str(landing), max_bytes_per_trigger=3 * size)
+    load_stream.start_load_stream(spark, source, files, tables, "r").awaitTermination()
+    assert len(list((tmp_path / "out" / "counts").glob("_batch=*"))) == 2
+    totals = load_stream.outcome_totals(spark, tables).first()
+    assert (totals["rows"], totals["inserted"], totals["conflicts"]) == (6, 1, 5)
