@@ -39,8 +39,7 @@ def test_classes_match_brute_force(spark):
     texts |= {len(texts) + i: prose(1000 + i, 100) for i in range(40)}
     found = {r.doc_id: r.class_id for r in N.duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()}
     expected = _components(texts)
-    wrong = [i for i in texts if found[i] != expected[i]]
-    assert len(wrong) <= 2, wrong
+    assert found == expected
 
 
 def test_links_between_filled_in_forms(spark):
@@ -53,9 +52,8 @@ def test_links_between_filled_in_forms(spark):
     docs, expected = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), _components(texts)
     found = {r.doc_id: r.class_id for r in N.duplicate_classes(docs, every_pair=True).collect()}
     assert found == expected
-    # Pivots alone miss the texts with hardly any link.
-    found = {r.doc_id: r.class_id for r in N.duplicate_classes(docs).collect()}
-    assert sum(found[i] != expected[i] for i in texts) <= 0.01 * len(texts)
+    # No link is left out unless the caller asks for it.
+    assert {r.doc_id: r.class_id for r in N.duplicate_classes(docs).collect()} == expected
 
 
 def test_one_document_of_each_class_stays(spark):
