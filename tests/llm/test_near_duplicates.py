@@ -54,6 +54,7 @@ def test_links_between_filled_in_forms(spark):
     assert found == expected
     # No link is left out unless the caller asks for it.
     assert {r.doc_id: r.class_id for r in N.duplicate_classes(docs).collect()} == expected
+    assert {r.doc_id for r in N.keep_first_of_class(docs).collect()} == set(expected.values())
 
 
 def test_one_document_of_each_class_stays(spark):
