@@ -64,6 +64,17 @@ def test_one_document_of_each_class_stays(spark):
     assert sorted(r.doc_id for r in N.keep_first_of_class(docs).collect()) == [2, 4, 5]
 
 
+def test_one_text_of_a_class_stays_when_ids_repeat_or_are_missing(spark):
+    first, second = prose(11, 200), prose(12, 200)
+    rows = [(1, first), (1, _edited(first, 1, 1)), (1, prose(13, 200)), (2, _edited(first, 2, 1))]
+    rows += [(None, second), (None, _edited(second, 1, 1))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [r.text for r in N.keep_first_of_class(docs).collect()]
+    assert len(kept) == 3
+    assert prose(13, 200) in kept
+    assert len({first, _edited(first, 1, 1)} & set(kept)) == len({second, _edited(second, 1, 1)} & set(kept)) == 1
+
+
 def test_registers_estimate_probability_jaccard():
     a = prose(7, 400)
     b = _edited(a, 3, 12)
