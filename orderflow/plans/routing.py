@@ -7,7 +7,7 @@ valid rows, so summaries need one map-side-combined aggregation and no join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.contract import (
@@ -126,19 +126,34 @@ def outcomes_by_file(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _payload_digest(columns: list[str]) -> Column:
+    """32 bytes that rows share only if they agree in all ``columns``: each
+    value is hashed with its length before it, and NULL as a dash."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
+
+
 def duplicate_key_report(spark: SparkSession, base: str) -> DataFrame:
     """Keys delivered validly more than once: copies, files, distinct payloads
-    and the winning row.  Invalid rows feed NULLs into the aggregates."""
+    and the winning row.  Invalid rows feed NULLs into the aggregates.
+
+    Payloads are told apart by SHA-256 digests, and equal rows of a file are
+    counted first: counting distinct whole rows would sort each of them three
+    times, in tasks as large as an input split."""
     typed = typed_arrivals(spark, base)
-    others = [c for c in C.columns if c != KEY]
     valid = is_valid()
+    arrival = F.struct(*[F.col(f"{ARRIVAL}.{c}") for c in ("at", "file", "line")])
+    rows = typed.groupBy(KEY, FILE_ID, _payload_digest([c for c in C.columns if c != KEY]).alias("payload")).agg(
+        F.count_if(valid).alias("copies"), F.min(F.when(valid, arrival)).alias("first")
+    )
     return (
-        typed.groupBy(KEY)
+        rows.where("copies > 0")
+        .groupBy(KEY)
         .agg(
-            F.count_if(valid).alias("copies"),
-            F.count_distinct(F.when(valid, F.col(FILE_ID))).alias("files"),
-            F.count_distinct(F.when(valid, F.struct(*others))).alias("payloads"),
-            F.min(F.when(valid, F.col(ARRIVAL))).alias("_first"),
+            F.sum("copies").alias("copies"),
+            F.count_distinct(FILE_ID).alias("files"),
+            F.count_distinct("payload").alias("payloads"),
+            F.min("first").alias("_first"),
         )
         .where(F.col("copies") >= 2)
         .select(

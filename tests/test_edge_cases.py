@@ -13,6 +13,7 @@ from orderflow.contract import ORDER_CONTRACT as C
 from orderflow.operators import clean
 from orderflow.operators.route import first_rows, route, with_arrival
 from orderflow.operators.validate import assert_dates_parse, type_feed
+from orderflow.plans.routing import _payload_digest
 from orderflow.session import prepare
 from orderflow.sources import csv_lines
 from orderflow.sources.tables import feed_schema
@@ -245,3 +246,10 @@ def test_dots_at_either_end(spark, text, money, quantity):
     r = typed_one(spark, Price=text, OrderQty=text)
     assert (r["Price"], r["OrderQty"]) == (money, quantity)
     assert r["reason"] == (None if money is not None else "bad_number:Price")
+
+
+def test_payload_digests_tell_rows_apart(spark):
+    rows = [("ab", "c"), ("a", "bc"), ("ab", None), ("ab", "-"), ("ab", ""), (None, "ab"), ("ab", "c")]
+    digests = spark.createDataFrame(rows, "x string, y string").select(_payload_digest(["x", "y"]).alias("d")).collect()
+    assert len({bytes(r.d) for r in digests}) == 6
+    assert digests[0] == digests[-1]
