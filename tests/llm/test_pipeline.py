@@ -3,6 +3,9 @@ themselves."""
 
 from __future__ import annotations
 
+import re
+import timeit
+
 import corpus_pipeline as P
 from orderflow.llm import contamination, language_id, personal_data
 from tests.llm.conftest import prose
@@ -38,6 +41,14 @@ def test_number_signs_are_no_letters():
     assert language_id.words_of("x² été") == ["x", "été"]
 
 
+def test_words_cost_no_more_than_their_letters():
+    """Looking for number signs must not slow down texts that have none."""
+    text = "où est la forêt " * 20_000
+    letters = re.compile(r"[^\W\d_]+")
+    plain, found = (min(timeit.repeat(f, number=1, repeat=5)) for f in (lambda: letters.findall(text), lambda: language_id.words_of(text)))
+    assert found < 5 * plain
+
+
 def test_lists_of_numbers():
     """Made-up telephone numbers."""
     numbers = [f"({200 + i}) 555-01{i:02}" for i in range(50)]
