@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 
 from orderflow.llm import near_duplicates as N
+from orderflow.session import shared_folder
 from tests.llm.conftest import prose
 
 
@@ -89,3 +92,14 @@ def test_registers_estimate_probability_jaccard():
 def test_similarity_ignores_whole_repeats():
     x = np.array([1, 2, 3, 4])
     assert N.probability_jaccard(x, np.sort(np.concatenate([x, x]))) == 1.0
+
+
+def test_only_results_stay_on_disk(spark):
+    """Bags and pairs are removed with the run that stored them."""
+    text = prose(21, 120)
+    docs = spark.createDataFrame([(1, text), (2, _edited(text, 1, 1)), (3, prose(22, 120))], "doc_id bigint, text string")
+    folder = Path(shared_folder(spark).removeprefix("file:")) / "orderflow" / "stored"
+    before = set(folder.glob("*"))
+    classes = N.duplicate_classes(docs)
+    assert set(folder.glob("*")) == before
+    assert {r.doc_id: r.class_id for r in classes.collect()} == {1: 1, 2: 1, 3: 3}
